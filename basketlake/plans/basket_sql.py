@@ -242,3 +242,35 @@ SELECT order_id, user_id,
             ELSE eval_set END AS eval_set,
        order_number, order_dow, order_hour_of_day, days_since_prior_order, load_id, loaded_at
 FROM ord WHERE NOT coalesce(NOT (order_dow BETWEEN 0 AND 6), false)"""
+
+# Written tables, stated as the rows or counts their jobs report.
+INCREMENTAL_FACT_LOAD_SQL = SILVER_CTES + """
+SELECT order_id, product_id, add_to_cart_order, product_name, aisle_id, aisle, department_id,
+       department, user_id, order_number, order_dow, order_hour_of_day, days_since_prior_order,
+       is_first_order, is_weekend, is_reordered FROM fact"""
+UPSERT_ORDERS_SQL = DEDUPE_ORDERS_SQL
+UPSERT_PRODUCTS_SQL = DEDUPE_PRODUCTS_SQL
+SILVER_BASE_TABLES_SQL = SILVER_CTES + """
+SELECT 'departments' AS table_name, count(*) AS rows FROM dep UNION ALL
+SELECT 'aisles', count(*) FROM ais UNION ALL SELECT 'products', count(*) FROM prod UNION ALL
+SELECT 'shop_orders', count(*) FROM ord UNION ALL SELECT 'order_lines', count(*) FROM lin"""
+BUILD_SILVER_SQL = SILVER_BASE_TABLES_SQL + """ UNION ALL
+SELECT 'enrich_products', count(*) FROM pe UNION ALL SELECT 'enrich_lines', count(*) FROM le
+UNION ALL SELECT 'order_line_fact', count(*) FROM fact"""
+GOLD_TABLES_WRITE_SQL = GOLD_CTES + """
+SELECT 'product_popularity' AS table_name, department AS partition_value, count(*) AS rows
+FROM pp GROUP BY department UNION ALL
+SELECT 'department_summary', department, count(*) FROM ds GROUP BY department UNION ALL
+SELECT 'aisle_reorder', department, count(*) FROM ar GROUP BY department UNION ALL
+SELECT 'order_time', CAST(order_dow AS VARCHAR), count(*) FROM ot GROUP BY order_dow UNION ALL
+SELECT 'user_behaviour', NULL, count(*) FROM ub"""
+STAGE_GOLD_COPIES_SQL = GOLD_CTES + """
+SELECT 'product_popularity' AS table_name, count(*) AS rows, true AS identical FROM pp UNION ALL
+SELECT 'department_summary', count(*), true FROM ds UNION ALL
+SELECT 'aisle_reorder', count(*), true FROM ar UNION ALL
+SELECT 'order_time', count(*), true FROM ot UNION ALL
+SELECT 'user_behaviour', count(*), true FROM ub"""
+REGISTER_MART_VIEWS_SQL = GOLD_CTES + """
+SELECT 'product_mart' AS view_name, count(*) AS rows FROM pm UNION ALL
+SELECT 'department_mart', count(*) FROM dm UNION ALL SELECT 'aisle_mart', count(*) FROM am
+UNION ALL SELECT 'time_mart', count(*) FROM tm UNION ALL SELECT 'user_mart', count(*) FROM um"""
