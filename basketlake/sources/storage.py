@@ -108,9 +108,8 @@ class Warehouse:
             raise FileNotFoundError(f"table {name!r} has no committed generation")
         gen = generation or commit["generation"]
         schema = T.StructType.fromJson(json.loads(commit["schema_json"]))
-        read_schema = T.StructType(schema.fields + [T.StructField(GENERATION, T.StringType())])
-        df = (self.spark.read.schema(read_schema).parquet(self.path(name))
-              .where(F.col(GENERATION) == F.lit(gen)))
+        # Only the generation's own folder is listed, however many generations exist.
+        df = self.spark.read.schema(schema).parquet(f"{self.path(name)}/{GENERATION}={gen}")
         return df.select(*[F.col(f.name) for f in schema.fields])
 
     def sql_source(self, name: str) -> str:
