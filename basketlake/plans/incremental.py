@@ -46,21 +46,17 @@ def _mark(df: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
             .drop("_o", "_p"))
 
 
-def apply_increment(spark: SparkSession, wh: Warehouse, raw: dict[str, DataFrame], cutoff) -> None:
-    """Apply the raw rows landed in (stored watermark, cutoff] and store the new watermark."""
-    w = stored_watermark(wh)
-    t = F.lit(cutoff).cast("timestamp")
-
-    def window(df: DataFrame) -> DataFrame:
-        d = df.where(F.col("loaded_at") <= t)
-        return d if w is None else d.where(F.col("loaded_at") > F.lit(w))
+def apply_delta(spark: SparkSession, wh: Warehouse, delta: dict[str, DataFrame]) -> None:
+    """Merge newly landed rows of the five raw tables into the stored bases and fact.
 
-    delta = {name: window(raw[name]) for name in RAW_TABLES}
-    first = w is None or not wh.exists("incremental/fact")
+    Replaying the same delta changes nothing, so a micro-batch or a run that is
+    repeated after a stop leaves the same tables.
+    """
+    first = not wh.exists("incremental/fact")
     base = {}
     for name in RAW_TABLES:
         key = f"incremental/{name}"
-        if first or not wh.exists(key):
+        if not wh.exists(key):
             merged = dedupe.dedupe_table(delta[name], name)
         else:
             merged = changes.upsert_table(wh.read(key), delta[name], name)
@@ -90,6 +86,18 @@ def apply_increment(spark: SparkSession, wh: Warehouse, raw: dict[str, DataFrame
     built = built.select(*FACT_COLUMNS)
     fact = built if kept is None else kept.select(*FACT_COLUMNS).unionByName(built)
     wh.write(fact, "incremental/fact")
+
+
+def apply_increment(spark: SparkSession, wh: Warehouse, raw: dict[str, DataFrame], cutoff) -> None:
+    """Apply the raw rows landed in (stored watermark, cutoff] and store the new watermark."""
+    w = stored_watermark(wh)
+    t = F.lit(cutoff).cast("timestamp")
+
+    def window(df: DataFrame) -> DataFrame:
+        d = df.where(F.col("loaded_at") <= t)
+        return d if w is None else d.where(F.col("loaded_at") > F.lit(w))
+
+    apply_delta(spark, wh, {name: window(raw[name]) for name in RAW_TABLES})
     wh.write(spark.createDataFrame([(cutoff,)], "watermark TIMESTAMP"), WATERMARK)
 
 
