@@ -28,6 +28,19 @@ def _gold(spark: SparkSession, folder: str) -> layers.Gold:
     return layers.gold(_fact(spark, folder))
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder, its lineage cut.
+
+    Marts read their gold table more than once (ranks count values, then join
+    back); a checkpointed gold table is computed once instead of once per read.
+    Without a checkpoint folder the plan is returned unchanged.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
 # --- silver ----------------------------------------------------------------------------
 
 def dedupe_orders_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +140,7 @@ def approx_slot_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- marts -----------------------------------------------------------------------------
 
 def product_mart_job(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.product_mart(product_popularity_job(spark, folder))
+    return marts.product_mart(materialized(product_popularity_job(spark, folder)))
 
 
 def department_mart_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,15 +148,15 @@ def department_mart_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def aisle_mart_job(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.aisle_mart(aisle_reorder_job(spark, folder))
+    return marts.aisle_mart(materialized(aisle_reorder_job(spark, folder)))
 
 
 def time_mart_job(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.time_mart(order_time_job(spark, folder))
+    return marts.time_mart(materialized(order_time_job(spark, folder)))
 
 
 def user_mart_job(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.user_mart(user_behaviour_job(spark, folder))
+    return marts.user_mart(materialized(user_behaviour_job(spark, folder)))
 
 
 def department_global_rank_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,9 +246,9 @@ def check_segment_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rule_suite_job(spark: SparkSession, folder: str) -> DataFrame:
     """All rules over the gold tables and the marts, built in one plan."""
-    g = _gold(spark, folder)
-    m = layers.mart_layer(g)
-    return quality.run_rules({**g.tables(), **m.tables()})
+    g = {name: materialized(df) for name, df in _gold(spark, folder).tables().items()}
+    m = {name: materialized(df) for name, df in layers.mart_layer(g).tables().items()}
+    return quality.run_rules({**g, **m})
 
 
 # --- loads and changes -------------------------------------------------------------------

@@ -45,12 +45,14 @@ class _Run:
 
     def __init__(self, wh: Warehouse, run_id: str | None, stop_after: int | None):
         self.wh = wh
+        # Only a named run can be resuming; a fresh one never finds its own commits.
+        self.resuming = run_id is not None
         self.run_id = run_id or uuid.uuid4().hex
         self.stop_after = stop_after
         self.steps = 0
 
     def table(self, name: str, build: Callable[[], DataFrame], partition_by=()) -> DataFrame:
-        last = self.wh.last_commit(name)
+        last = self.wh.last_commit(name) if self.resuming else None
         if last is None or last["run_id"] != self.run_id:
             self.wh.write(build(), name, partition_by, run_id=self.run_id)
         self.steps += 1

@@ -57,6 +57,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commits made through this object; the log is read only for other tables.
+        self._known: dict[str, dict] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -74,6 +76,8 @@ class Warehouse:
 
     def last_commit(self, name: str) -> dict | None:
         """The latest commit record of a table, or None if it was never committed."""
+        if name in self._known:
+            return self._known[name]
         log = self._commit_log(name)
         if log is None:
             return None
@@ -92,6 +96,9 @@ class Warehouse:
                    dt.datetime.now(dt.timezone.utc))]
         (self.spark.createDataFrame(record, COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").json(self._commits(name)))
+        self._known[name] = dict(zip(
+            ["table_name", "generation", "run_id", "schema_json", "partition_by", "committed_at"],
+            record[0]))
         return gen
 
     def exists(self, name: str) -> bool:
