@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlake.model import TRAFFIC_LABELS, WEEKDAY_NAMES
@@ -66,6 +66,20 @@ def check_segment_coverage(user_mart: DataFrame,
     return user_mart.where(~known).select("user_id", "user_segment")
 
 
+def aisle_department_spread(fact: DataFrame) -> DataFrame:
+    """Each department of an aisle whose fact lines sit in more than one department.
+
+    Such an aisle gives one aisle-aggregate row per department, which is what makes
+    the aisle id repeat there.  The window holds one aisle's departments, a handful
+    of rows.
+    """
+    per_dept = fact.groupBy("aisle_id", "department").agg(F.count(F.lit(1)).alias("lines"))
+    spread = F.count(F.lit(1)).over(Window.partitionBy("aisle_id"))
+    return (per_dept.withColumn("departments", spread)
+            .where(F.col("departments") > 1)
+            .select("aisle_id", "department", "lines", "departments"))
+
+
 # --- key profile ---------------------------------------------------------------------
 
 def key_profile(df: DataFrame, table_name: str, key: Sequence[str]) -> DataFrame:

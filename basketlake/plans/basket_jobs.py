@@ -244,6 +244,11 @@ def check_segment_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_segment_coverage(user_mart_job(spark, folder))
 
 
+def aisle_department_spread_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Aisles spread over several departments in the fact."""
+    return quality.aisle_department_spread(_fact(spark, folder))
+
+
 def quality_rule_suite_job(spark: SparkSession, folder: str) -> DataFrame:
     """All rules over the gold tables and the marts, built in one plan."""
     g = {name: materialized(df) for name, df in _gold(spark, folder).tables().items()}

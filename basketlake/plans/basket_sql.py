@@ -189,6 +189,10 @@ SELECT user_segment AS segment, count(*) AS users, count(*) / sum(count(*)) OVER
        CAST(row_number() OVER (ORDER BY count(*) DESC, user_segment) AS INT) AS position
 FROM um GROUP BY user_segment"""
 
+AISLE_DEPARTMENT_SPREAD_SQL = SILVER_CTES + """
+, per_dept AS (SELECT aisle_id, department, count(*) AS lines FROM fact GROUP BY ALL)
+SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY aisle_id) AS departments FROM per_dept)
+WHERE departments > 1"""
 CHECK_NOT_NULL_SQL = GOLD_CTES + "SELECT product_id, product_name FROM pm WHERE product_name IS NULL"
 CHECK_UNIQUE_SQL = GOLD_CTES + """
 SELECT aisle_id AS value, count(*) AS occurrences FROM ar WHERE aisle_id IS NOT NULL
