@@ -6,9 +6,10 @@ Join strategy
   bounded too.  Each small side is broadcast only after its row count has been
   checked against ``max_broadcast_rows``; a larger side falls back to a shuffle
   join, where adaptive execution splits skewed partitions (the hot product).
-* Lines meet orders in a sort-merge join on ``order_id``.  Deduplicated lines and
-  orders are both hash-partitioned on ``order_id`` already, so that join adds no
-  further shuffle of the lines.
+* Lines meet orders in an equi-join on ``order_id``.  Deduplicated lines and orders
+  are both hash-partitioned on ``order_id`` already, so a sort-merge join adds no
+  further shuffle of the lines; Spark broadcasts the orders only when their
+  estimated size is under its broadcast threshold.
 """
 
 from __future__ import annotations
@@ -40,6 +41,17 @@ def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROW
     return F.broadcast(side) if rows <= max_rows else side
 
 
+def within_bounds(frames: dict[str, DataFrame],
+                  max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> dict[str, bool]:
+    """Which frames have at most ``max_rows`` rows, counted together in one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+             for name, df in frames.items()]
+    counts = parts[0]
+    for p in parts[1:]:
+        counts = counts.unionByName(p)
+    return {r["name"]: r["n"] <= max_rows for r in counts.collect()}
+
+
 def order_flags(orders: DataFrame, weekend_days: tuple[int, ...] = (0, 1)) -> DataFrame:
     """Add ``is_first_order``, ``is_weekend`` and ``is_reordered``; NULL inputs give false.
 
@@ -55,13 +67,20 @@ def order_flags(orders: DataFrame, weekend_days: tuple[int, ...] = (0, 1)) -> Da
 
 
 def enrich_products(products: DataFrame, aisles: DataFrame, departments: DataFrame,
-                    broadcast_dims: bool = True) -> DataFrame:
-    """Products with their aisle and department names; unknown or NULL ids drop."""
+                    broadcast_dims: bool | tuple[bool, bool] = True) -> DataFrame:
+    """Products with their aisle and department names; unknown or NULL ids drop.
+
+    ``broadcast_dims`` is True to check the dimensions' sizes here, or the result of
+    that check for (aisles, departments) when the caller has made it.
+    """
     a = aisles.select("aisle_id", "aisle")
     d = departments.select("department_id", "department")
-    if broadcast_dims:
+    if broadcast_dims is True:
         a = bounded_broadcast(a, bound_by=aisles)
         d = bounded_broadcast(d, bound_by=departments)
+    elif broadcast_dims:
+        a = F.broadcast(a) if broadcast_dims[0] else a
+        d = F.broadcast(d) if broadcast_dims[1] else d
     p = products.select("department_id", "aisle_id", "product_id", "product_name")
     return (p.join(a, "aisle_id").join(d, "department_id")
             .select("department_id", "aisle_id", "product_id", "product_name", "aisle", "department"))

@@ -70,47 +70,35 @@ def order_time(fact: DataFrame) -> DataFrame:
                     rounded_ratio("_lines", "total_orders", 2).alias("avg_basket_size")))
 
 
-def user_behaviour(fact: DataFrame, gap_weight: str = "line") -> DataFrame:
+def user_behaviour(fact: DataFrame) -> DataFrame:
     """Per user: orders, lines, mean cart position, longest gap, distinct products,
-    mean basket and mean days between orders.
+    mean basket and mean days between orders (weighted by lines).
 
-    ``gap_weight="line"`` weighs each order's gap by its number of lines;
-    ``"order"`` counts each order once.
-
-    The fact is hash-partitioned on ``user_id`` once; the per-order, per-product and
-    per-user aggregates and their join all reuse that partitioning, so the plan has
-    a single shuffle of a few narrow columns.  A user has a bounded number of
-    orders, so no partition is hot.
+    Everything but the two distinct counts adds up line by line, so one aggregate
+    over the fact serves all measures, reading it once.  Spark expands each line
+    into one row per distinct count and partially aggregates before the first
+    shuffle; lines of one order sit together, so the per-order rows collapse there.
+    A user has a bounded number of orders, so no partition is hot.
     """
-    f = (fact.select("user_id", "order_id", "product_id", "add_to_cart_order",
-                     "days_since_prior_order")
-         .repartition("user_id"))
-    per_order = (f.groupBy("user_id", "order_id")
-                 .agg(F.count(F.lit(1)).alias("lines"),
-                      F.sum("add_to_cart_order").alias("cart_sum"),
-                      F.count("add_to_cart_order").alias("cart_n"),
-                      F.max("days_since_prior_order").alias("gap")))
-    gap_w = F.col("lines") if gap_weight == "line" else F.lit(1)
-    per_user = (per_order.groupBy("user_id")
-                .agg(F.count(F.lit(1)).alias("total_orders"),
-                     F.sum("lines").alias("total_products_ordered"),
-                     F.sum("cart_sum").alias("_cart_sum"),
-                     F.sum("cart_n").alias("_cart_n"),
-                     F.max("gap").alias("max_days_since_prior_order"),
-                     F.sum(F.col("gap") * gap_w).alias("_gap_sum"),
-                     F.sum(F.when(F.col("gap").isNotNull(), gap_w)).alias("_gap_n")))
-    products = (f.select("user_id", "product_id").distinct()
-                .groupBy("user_id").agg(F.count(F.lit(1)).alias("unique_products_count")))
-    return (per_user.join(products, "user_id")
-            .select("user_id", "total_orders",
-                    F.col("total_products_ordered").cast("long").alias("total_products_ordered"),
-                    rounded_mean("_cart_sum", "_cart_n", 2).alias("avg_add_to_cart_position"),
-                    F.col("max_days_since_prior_order").cast("double")
-                    .alias("max_days_since_prior_order"),
-                    "unique_products_count",
-                    rounded_ratio("total_products_ordered", "total_orders", 2)
-                    .alias("avg_basket_size"),
-                    rounded_mean("_gap_sum", "_gap_n", 2).alias("avg_days_between_orders")))
+    f = fact.select("user_id", "order_id", "product_id", "add_to_cart_order",
+                    "days_since_prior_order")
+    gap = F.col("days_since_prior_order")
+    per_user = f.groupBy("user_id").agg(
+        F.count_distinct("order_id").alias("total_orders"),
+        F.count(F.lit(1)).alias("total_products_ordered"),
+        F.sum("add_to_cart_order").alias("_cart_sum"),
+        F.count("add_to_cart_order").alias("_cart_n"),
+        F.max(gap).alias("max_days_since_prior_order"),
+        F.count_distinct("product_id").alias("unique_products_count"),
+        F.sum(gap).alias("_gap_sum"),
+        F.count(gap).alias("_gap_n"))
+    return per_user.select(
+        "user_id", "total_orders", "total_products_ordered",
+        rounded_mean("_cart_sum", "_cart_n", 2).alias("avg_add_to_cart_position"),
+        F.col("max_days_since_prior_order").cast("double").alias("max_days_since_prior_order"),
+        "unique_products_count",
+        rounded_ratio("total_products_ordered", "total_orders", 2).alias("avg_basket_size"),
+        rounded_mean("_gap_sum", "_gap_n", 2).alias("avg_days_between_orders"))
 
 
 def user_gap_order_weighted(fact: DataFrame) -> DataFrame:

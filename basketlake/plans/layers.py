@@ -49,9 +49,13 @@ def silver(raw: dict[str, DataFrame], source: str = "bronze", ingested_at: Colum
     products = dedupe.dedupe_products(raw["products"])
     orders = conform.order_flags(dedupe.dedupe_orders(raw["shop_orders"]))
     lines = dedupe.dedupe_order_lines(raw["order_lines"])
-    products_enriched = conform.enrich_products(products, aisles, departments)
+    # The raw row counts bound the deduplicated dimensions; one job counts all three.
+    small = conform.within_bounds({n: raw[n] for n in ("aisles", "departments", "products")},
+                                  max_broadcast_rows)
+    products_enriched = conform.enrich_products(
+        products, aisles, departments, (small["aisles"], small["departments"]))
     p = products_enriched
-    if raw["products"].count() <= max_broadcast_rows:
+    if small["products"]:
         p = F.broadcast(p)
     lines_enriched = conform.enrich_lines(lines, p, broadcast_products=False)
     fact = conform.order_line_fact(lines_enriched, orders, source=source,
