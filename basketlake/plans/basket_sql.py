@@ -1,4 +1,4 @@
-"""Reference SQL of the basket jobs, for checking them with an independent engine.
+"""The basket jobs restated in plain SQL, for checking them with an independent engine.
 
 Each constant is one standalone query in portable SQL (run by DuckDB in the tests)
 over the raw tables registered as views under their own names.  They restate the

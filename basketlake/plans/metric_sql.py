@@ -1,4 +1,4 @@
-"""Reference SQL of the monitoring panels, written as brute force.
+"""The monitoring panels restated in plain SQL, written as brute force.
 
 Each query builds the step grid, joins every sample to every step whose window
 holds it (a plain range join), and evaluates the window with ``lag``.  That is the

@@ -1,4 +1,4 @@
-"""Each basket job agrees with its reference SQL run by DuckDB on the same tables."""
+"""Each basket job agrees with its SQL restatement run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ def _folders(data_dir: str) -> list[str]:
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_reference_sql(spark, data_dir, name):
+def test_job_matches_its_sql(spark, data_dir, name):
     job, sql = PAIRS[name]
     for folder in _folders(data_dir):
         df = job(spark, folder)
