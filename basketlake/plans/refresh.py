@@ -260,3 +260,60 @@ def incremental_fact_load(spark: SparkSession, folder: str, wh: Warehouse | None
     from basketlake.plans.incremental import incremental_fact_load as run
     wh = wh or Warehouse(spark, f"{warehouse_for(spark, folder).root}/runs/{uuid.uuid4().hex}")
     return run(spark, folder, wh, cutoffs)
+
+
+def _written(spark: SparkSession, folder: str, name: str, df: DataFrame,
+             partition_by=(), wh: Warehouse | None = None) -> DataFrame:
+    """Write ``df`` as table ``name`` of the folder's warehouse and return it read back."""
+    wh = wh or warehouse_for(spark, folder)
+    wh.write(df, name, partition_by)
+    return wh.read(name)
+
+
+def enrich_products_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the enriched product table and return its rows."""
+    from basketlake.plans import basket_jobs as bj
+    return _written(spark, folder, "silver/enrich_products", bj.enrich_products_job(spark, folder))
+
+
+def enrich_lines_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the enriched line table and return its rows."""
+    from basketlake.plans import basket_jobs as bj
+    return _written(spark, folder, "silver/enrich_lines", bj.enrich_lines_job(spark, folder))
+
+
+def order_line_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the order-line fact once and return its rows."""
+    from basketlake.plans import basket_jobs as bj
+    return _written(spark, folder, "silver/order_line_fact", bj.order_line_fact_job(spark, folder))
+
+
+def _gold_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    from basketlake.plans import basket_jobs as bj
+    df = getattr(bj, f"{name}_job")(spark, folder)
+    return _written(spark, folder, f"gold/{name}", df, GOLD_SPECS[name].partition_by)
+
+
+def product_popularity_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the product gold table, partitioned by department, and return its rows."""
+    return _gold_table(spark, folder, "product_popularity")
+
+
+def department_summary_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the department gold table, partitioned by department, and return its rows."""
+    return _gold_table(spark, folder, "department_summary")
+
+
+def aisle_reorder_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the aisle gold table, partitioned by department, and return its rows."""
+    return _gold_table(spark, folder, "aisle_reorder")
+
+
+def order_time_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the weekday-hour gold table, partitioned by weekday, and return its rows."""
+    return _gold_table(spark, folder, "order_time")
+
+
+def user_behaviour_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the user gold table, unpartitioned, and return its rows."""
+    return _gold_table(spark, folder, "user_behaviour")
