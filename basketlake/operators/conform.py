@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from basketlake.functions.expr import flag
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# Upper bound on the bytes of a side that is broadcast to every executor.
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 FACT_COLUMNS = (
     "order_id", "product_id", "add_to_cart_order", "product_name", "aisle_id", "aisle",
@@ -33,23 +35,37 @@ def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROW
                       bound_by: DataFrame | None = None) -> DataFrame:
     """Broadcast hint for a join side whose size has been checked.
 
-    ``bound_by`` is a cheaper frame whose row count bounds ``side`` (for instance the
-    raw table a deduplicated side comes from).  Over ``max_rows`` the side is
-    returned unhinted and Spark plans a shuffle join.
+    ``bound_by`` is a frame whose size bounds ``side`` (for instance the raw table a
+    deduplicated side comes from).  Over the row or byte bound the side is returned
+    unhinted and Spark plans a shuffle join.
     """
-    rows = (bound_by if bound_by is not None else side).count()
-    return F.broadcast(side) if rows <= max_rows else side
+    small = within_bounds({"side": bound_by if bound_by is not None else side}, max_rows)
+    return F.broadcast(side) if small["side"] else side
 
 
-def within_bounds(frames: dict[str, DataFrame],
-                  max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> dict[str, bool]:
-    """Which frames have at most ``max_rows`` rows, counted together in one job."""
-    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+def _size_estimate(df: DataFrame) -> Column:
+    """Bytes of a frame's rows: string lengths plus 8 bytes per other value."""
+    parts = [F.coalesce(F.length(F.col(f.name)), F.lit(0)) if f.dataType.simpleString() == "string"
+             else F.lit(8) for f in df.schema.fields]
+    return F.sum(sum(parts[1:], parts[0]) if parts else F.lit(0)).cast("long")
+
+
+def within_bounds(frames: dict[str, DataFrame], max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                  max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> dict[str, bool]:
+    """Which frames are small enough to broadcast, measured together in one job.
+
+    A frame qualifies when both its rows and its estimated bytes are within bounds.
+    The frames are the raw inputs of the sides to broadcast, so the measure is an
+    upper bound of the deduplicated sides.
+    """
+    parts = [df.agg(F.count(F.lit(1)).alias("n"), _size_estimate(df).alias("bytes"))
+             .select(F.lit(name).alias("name"), "n", "bytes")
              for name, df in frames.items()]
-    counts = parts[0]
+    sizes = parts[0]
     for p in parts[1:]:
-        counts = counts.unionByName(p)
-    return {r["name"]: r["n"] <= max_rows for r in counts.collect()}
+        sizes = sizes.unionByName(p)
+    return {r["name"]: r["n"] <= max_rows and (r["bytes"] or 0) <= max_bytes
+            for r in sizes.collect()}
 
 
 def order_flags(orders: DataFrame, weekend_days: tuple[int, ...] = (0, 1)) -> DataFrame:

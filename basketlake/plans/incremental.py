@@ -57,10 +57,9 @@ def apply_delta(spark: SparkSession, wh: Warehouse, delta: dict[str, DataFrame])
     for name in RAW_TABLES:
         key = f"incremental/{name}"
         if not wh.exists(key):
-            merged = dedupe.dedupe_table(delta[name], name)
-        else:
-            merged = changes.upsert_table(wh.read(key), delta[name], name)
-        wh.write(merged, key)
+            wh.write(dedupe.dedupe_table(delta[name], name), key)
+        elif not delta[name].isEmpty():
+            wh.write(changes.upsert_table(wh.read(key), delta[name], name), key)
         base[name] = wh.read(key)
 
     products = conform.enrich_products(base["products"], base["aisles"], base["departments"])
