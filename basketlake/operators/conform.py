@@ -6,10 +6,10 @@ Join strategy
   bounded too.  Each small side is broadcast only after its row count has been
   checked against ``max_broadcast_rows``; a larger side falls back to a shuffle
   join, where adaptive execution splits skewed partitions (the hot product).
-* Lines meet orders in an equi-join on ``order_id``.  Deduplicated lines and orders
-  are both hash-partitioned on ``order_id`` already, so a sort-merge join adds no
-  further shuffle of the lines; Spark broadcasts the orders only when their
-  estimated size is under its broadcast threshold.
+* Lines meet orders in an equi-join on ``order_id``: a sort-merge join whose
+  partitions adaptive execution splits if one order is hot, or a broadcast of the
+  orders when Spark estimates them under its broadcast threshold.  Deduplicated
+  orders are already hash-partitioned on ``order_id``.
 """
 
 from __future__ import annotations

@@ -42,13 +42,16 @@ def dedupe_products(products: DataFrame) -> DataFrame:
     return dedupe_table(products, "products")
 
 
-def dedupe_order_lines(lines: DataFrame, cluster_by_order: bool = True) -> DataFrame:
+def dedupe_order_lines(lines: DataFrame, cluster_by_order: bool = False) -> DataFrame:
     """One line per (order_id, product_id).
 
-    With ``cluster_by_order`` the lines are hash-partitioned on ``order_id`` alone.
-    That partitioning satisfies the (order_id, product_id) window and is kept by the
-    later join to orders on ``order_id``, so the largest table is shuffled once for
-    both steps.  An order has a bounded number of lines, so no partition is hot.
+    By default the window plans its own shuffle on (order_id, product_id), and
+    Spark keeps one row per key in each map partition before it: copies of one
+    line collapse map-side even if they are a large share of all rows.  With
+    ``cluster_by_order`` the lines are hash-partitioned on ``order_id`` alone first;
+    that partitioning also serves the join to orders and saves a shuffle of the
+    largest table, but sends every copy of a line to one task, so use it only when
+    copies are known to be few.
     """
     if cluster_by_order:
         lines = lines.repartition("order_id")

@@ -77,6 +77,9 @@ def apply_delta(spark: SparkSession, wh: Warehouse, delta: dict[str, DataFrame])
                     delta["departments"].select("department_id").distinct(),
                     "department_id", "left_semi").select("product_id")))
         touched_products = delta["products"].select("product_id").unionByName(dims).distinct()
+        # Product ids are a subset of the catalogue, whose size is checked here.
+        if conform.within_bounds({"products": base["products"]})["products"]:
+            touched_products = F.broadcast(touched_products)
         lines_to_build = (_mark(base["order_lines"], touched_orders, touched_products)
                           .where("_hit").drop("_hit"))
         old = wh.read("incremental/fact")
