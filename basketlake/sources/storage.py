@@ -116,7 +116,13 @@ class Warehouse:
         gen = generation or commit["generation"]
         schema = T.StructType.fromJson(json.loads(commit["schema_json"]))
         # Only the generation's own folder is listed, however many generations exist.
-        df = self.spark.read.schema(schema).parquet(f"{self.path(name)}/{GENERATION}={gen}")
+        try:
+            df = self.spark.read.schema(schema).parquet(f"{self.path(name)}/{GENERATION}={gen}")
+        except Exception as exc:
+            # An empty write commits without creating a folder: the table has no rows.
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return self.spark.createDataFrame([], schema)
         return df.select(*[F.col(f.name) for f in schema.fields])
 
     def sql_source(self, name: str) -> str:

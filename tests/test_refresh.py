@@ -84,3 +84,13 @@ def test_amend_is_idempotent(spark, folder):
     once = bj.amend_orders_job(spark, folder)
     twice = changes.amend(once, **changes.default_order_amendment())
     assert rows_of(once) == rows_of(twice)
+
+
+def test_empty_tables_round_trip(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    empty = spark.createDataFrame([], "a INT, b STRING")
+    wh.write(empty, "plain")
+    wh.write(empty, "parted", ["b"])
+    for name in ("plain", "parted"):
+        back = wh.read(name)
+        assert back.count() == 0 and back.columns == ["a", "b"]
