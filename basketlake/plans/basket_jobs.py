@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlake.model import RAW_SPECS
 from basketlake.operators import changes, conform, dedupe, marts, measures, quality, reports
 from basketlake.operators.quantiles import approx_quantiles
 from basketlake.plans import layers
-from basketlake.sources.tables import read_raw, read_raw_tables
+from basketlake.sources.tables import read_raw, read_raw_tables, read_table
 
 
 def _silver(spark: SparkSession, folder: str, **kw) -> layers.Silver:
@@ -81,7 +82,6 @@ def order_line_fact_job(spark: SparkSession, folder: str) -> DataFrame:
 def silver_key_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """NULL counts per key column and duplicated keys of each raw table."""
     raw = read_raw_tables(spark, folder)
-    from basketlake.model import RAW_SPECS
     parts = [quality.key_profile(df, name, RAW_SPECS[name].key) for name, df in raw.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -265,8 +265,7 @@ def load_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of every raw table, the landed records and the metric samples."""
-    from basketlake.sources.tables import read_table
-    tables = {name: df for name, df in read_raw_tables(spark, folder).items()}
+    tables = dict(read_raw_tables(spark, folder))
     tables["landed_records"] = read_table(spark, folder, "landed_records")
     tables["metric_samples"] = read_table(spark, folder, "metric_samples")
     return measures.row_counts(tables)
