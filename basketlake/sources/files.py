@@ -1,0 +1,90 @@
+"""File sources for landed data that arrives as real files rather than as text lines.
+
+These read staged CSV and raw JSON Lines folders directly with Spark's readers, for
+deployments where the landing zone is a folder of files.  Paths come from the caller.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None
+             ) -> DataFrame:
+    """CSV files with a header line; types inferred unless a schema is given.
+
+    ``escape='"'`` makes a doubled quote inside a quoted field one quote, which
+    Spark's default escape character would misread before a comma.
+    """
+    reader = spark.read.option("header", True).option("escape", '"')
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
+def ingest_directory(spark: SparkSession, folder: str, glob: str = "*.csv") -> dict[str, DataFrame]:
+    """Every file of ``folder`` matching ``glob``, in name order, as a table named by its stem.
+
+    Only the file listing (paths, no contents) reaches the driver, through Spark's
+    ``binaryFile`` source with a glob filter and the file-name column.
+    """
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+               .load(folder).select("path").orderBy("path"))
+    tables: dict[str, DataFrame] = {}
+    for row in listing.toLocalIterator():
+        stem = os.path.basename(row.path).split(".")[0]
+        tables.setdefault(stem, scan_csv(spark, row.path))
+    return tables
+
+
+def scan_json(spark: SparkSession, path: str, schema: T.StructType | str,
+              mode: str = "PERMISSIVE", corrupt_column: str | None = None) -> DataFrame:
+    """JSON Lines read against a declared schema; other fields are ignored.
+
+    ``mode`` is Spark's parse mode (``PERMISSIVE`` or ``FAILFAST``); with
+    ``corrupt_column`` a malformed line keeps its text in that column.
+    """
+    reader = spark.read.schema(schema).option("mode", mode)
+    if corrupt_column:
+        if isinstance(schema, str):
+            schema = T.StructType.fromDDL(schema)
+        schema = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
+        reader = (spark.read.schema(schema).option("mode", mode)
+                  .option("columnNameOfCorruptRecord", corrupt_column))
+    return reader.json(path)
+
+
+def run_sql(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames passed by name, e.g. ``run_sql(spark, q, fact=df)``.
+
+    The names are bound as SQL parameters (``{fact}`` in the text), so no session
+    view is created or replaced.
+    """
+    return spark.sql(text, **tables)
+
+
+def with_audit(df: DataFrame, source: str = "bronze", at: Column | None = None) -> DataFrame:
+    """Add ``_ingested_at`` (now, or ``at``) and a constant ``_source``."""
+    return df.withColumns({
+        "_ingested_at": at if at is not None else F.current_timestamp(),
+        "_source": F.lit(source)})
+
+
+def filter_optional(df: DataFrame, column: str, value: str | None = None,
+                    everything: str = "All") -> DataFrame:
+    """Rows whose ``column`` equals ``value`` exactly; ``None`` or ``everything`` keeps all."""
+    if value is None or value == everything:
+        return df
+    return df.where(F.col(column) == F.lit(value))
+
+
+def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
+            rename: dict[str, str] | None = None) -> DataFrame:
+    """Keep, drop and rename columns in one step."""
+    out = df.select(*keep) if keep else df
+    out = out.drop(*drop) if drop else out
+    return out.withColumnsRenamed(rename) if rename else out

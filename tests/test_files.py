@@ -1,0 +1,56 @@
+"""File sources round-trip through a fresh folder and return what was read back."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import functions as F
+
+from basketlake.sources import files
+
+
+def test_csv_round_trip_with_quotes(spark, scratch):
+    # Made-up product rows; one name holds a comma and a doubled quote.
+    rows = [(1, 'Pan 9", round', 30), (2, "Apple", None)]
+    df = spark.createDataFrame(rows, "product_id INT, product_name STRING, aisle_id INT")
+    df.coalesce(1).write.option("header", True).option("escape", '"').csv(
+        os.path.join(scratch, "csv", "products"))
+    back = files.scan_csv(spark, os.path.join(scratch, "csv", "products"))
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows, key=repr)
+    assert dict(back.dtypes)["product_id"] == "int"
+
+
+def test_ingest_directory_names_tables_by_stem(spark, scratch):
+    folder = os.path.join(scratch, "staged")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "aisles.csv"), "w") as f:
+        f.write("aisle_id,aisle\n1,fruit\n2,greens\n")
+    with open(os.path.join(folder, "departments.csv"), "w") as f:
+        f.write("department_id,department\n1,fresh\n")
+    with open(os.path.join(folder, "notes.txt"), "w") as f:
+        f.write("not a table\n")
+    tables = files.ingest_directory(spark, folder)
+    assert sorted(tables) == ["aisles", "departments"]
+    assert tables["aisles"].count() == 2
+
+
+def test_json_against_declared_schema(spark, scratch):
+    path = os.path.join(scratch, "raw.jsonl")
+    with open(path, "w") as f:
+        # Made-up landed lines: an extra field, a string for an int, and a broken line.
+        f.write('{"order_id": 1, "note": "x"}\n{"order_id": "7"}\n{"order_id": 3\n')
+    df = files.scan_json(spark, path, "order_id BIGINT", corrupt_column="_corrupt")
+    got = sorted(((r.order_id, r._corrupt is not None) for r in df.collect()), key=repr)
+    # The string "7" fails the BIGINT field, so that line is kept as corrupt text too.
+    assert got == sorted([(1, False), (None, True), (None, True)], key=repr)
+
+
+def test_sql_audit_filter_and_project(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "department STRING, n INT")
+    out = files.run_sql(spark, "SELECT department, n * 2 AS n2 FROM {t}", t=df)
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 2), ("b", 4)]
+    audited = files.with_audit(df, "bronze", F.lit("2026-01-04").cast("timestamp"))
+    assert audited.columns[-2:] == ["_ingested_at", "_source"]
+    assert files.filter_optional(df, "department", "All").count() == 2
+    assert files.filter_optional(df, "department", "b").count() == 1
+    assert files.project(df, drop=["n"], rename={"department": "d"}).columns == ["d"]
