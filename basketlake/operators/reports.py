@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlake.functions.expr import percent_text, thousands_text
+from basketlake.operators.frames import sample_n, top_k
 
 
 def _numbered(df: DataFrame, order: list, name: str = "position") -> DataFrame:
@@ -25,8 +26,7 @@ def top_products(product_mart: DataFrame, k: int = 50, department: str = "All")
     shows nothing.
     """
     order = [F.col("reorder_rate").desc_nulls_first(), F.col("product_id").asc_nulls_last()]
-    top = product_mart.orderBy(*order).limit(k)
-    out = _numbered(top, order).select(
+    out = top_k(product_mart, order, k).select(
         "product_id", "product_name", "department", "times_ordered", "times_reordered",
         "reorder_rate", "rank_in_department", "position")
     if department != "All":
@@ -94,7 +94,7 @@ def top_aisles(aisle_mart: DataFrame, k: int = 30) -> DataFrame:
     """The first k aisle rows by reorder rank, ties by aisle id then department."""
     order = [F.col("reorder_rank").asc_nulls_last(), F.col("aisle_id").asc_nulls_last(),
              F.col("department").asc_nulls_last()]
-    return _numbered(aisle_mart.orderBy(*order).limit(k), order)
+    return top_k(aisle_mart, order, k)
 
 
 def user_kpis(user_mart: DataFrame) -> DataFrame:
@@ -131,8 +131,6 @@ def user_sample(user_mart: DataFrame, n: int = 5000, seed: int = 42) -> DataFram
     distributed top-n: the same seed gives the same users whatever the
     partitioning, and another seed gives another sample.
     """
-    h = F.xxhash64(F.lit(seed), F.col("user_id"))
-    return (user_mart.orderBy(h, F.col("user_id"))
-            .limit(n)
+    return (sample_n(user_mart, n, "user_id", seed)
             .select("user_id", "total_orders", "avg_basket_size", "user_segment"))
 

@@ -89,3 +89,16 @@ def test_each_check_catches_a_planted_row(spark):
     ev = spark.createDataFrame([(1, "PRIOR"), (2, " prior"), (3, None), (4, "test")],
                                "order_id int, eval_set string")
     assert quality.check_accepted_values(ev, "eval_set", ["prior", "train", "test"]).count() == 2
+
+
+def test_frame_operators(spark):
+    from basketlake.operators.frames import attach_scalars, sample_n, top_k
+    df = spark.createDataFrame([(i, i % 3) for i in range(10)], "id int, g int")
+    totals = df.agg(F.sum("id").alias("total"), F.count(F.lit(1)).alias("rows"))
+    out = attach_scalars(df, totals)
+    assert {(r.total, r.rows) for r in out.collect()} == {(45, 10)}
+    top = top_k(df, [F.col("g").desc(), F.col("id").asc()], 4).collect()
+    assert [(r.id, r.position) for r in top] == [(2, 1), (5, 2), (8, 3), (1, 4)]
+    a = {r.id for r in sample_n(df, 4, "id", seed=7).collect()}
+    assert len(a) == 4 and a == {r.id for r in sample_n(df.repartition(5), 4, "id", seed=7).collect()}
+    assert sample_n(df, 50, "id").count() == 10
