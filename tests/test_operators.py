@@ -102,3 +102,20 @@ def test_frame_operators(spark):
     a = {r.id for r in sample_n(df, 4, "id", seed=7).collect()}
     assert len(a) == 4 and a == {r.id for r in sample_n(df.repartition(5), 4, "id", seed=7).collect()}
     assert sample_n(df, 50, "id").count() == 10
+
+
+def test_validate_load_statuses(spark):
+    from basketlake.operators.changes import validate_load
+    rows = "k INT, load_id STRING"
+    tables = {"a": spark.createDataFrame([(1, "L1"), (2, "L1"), (3, "L2")], rows),
+              "b": spark.createDataFrame([], rows),
+              "c": spark.createDataFrame([(1, "L1")], rows)}
+    manifest = spark.createDataFrame([("a", 3), ("b", 5), ("c", 2), ("z", 1)],
+                                     "table_name STRING, expected_rows BIGINT")
+    got = {r.table_name: (r.expected_rows, r.actual_rows, r.status)
+           for r in validate_load(tables, manifest).collect()}
+    assert got == {"a": (3, 3, "ok"), "b": (5, 0, "missing"), "c": (2, 1, "count_mismatch"),
+                   "z": (1, 0, "missing")}
+    unexpected = {r.table_name: r.status for r in validate_load(
+        tables, manifest.where("table_name = 'a'"), load_id="L2").collect()}
+    assert unexpected == {"a": "count_mismatch", "b": "unexpected", "c": "unexpected"}
