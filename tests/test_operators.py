@@ -119,3 +119,23 @@ def test_validate_load_statuses(spark):
     unexpected = {r.table_name: r.status for r in validate_load(
         tables, manifest.where("table_name = 'a'"), load_id="L2").collect()}
     assert unexpected == {"a": "count_mismatch", "b": "unexpected", "c": "unexpected"}
+
+
+def test_watermark_reads_chain_without_gaps_or_repeats(spark):
+    import datetime as dt
+    from basketlake.operators.changes import rows_after_watermark
+    t = [dt.datetime(2026, 1, d) for d in (4, 11, 18)]
+    df = spark.createDataFrame([(1, t[0]), (2, t[0]), (3, t[1]), (3, t[1]), (4, t[2])],
+                               "order_id INT, loaded_at TIMESTAMP")
+    assert rows_after_watermark(df, None).count() == 5
+    seen, w = [], t[0]
+    first = rows_after_watermark(df, None).where(F.col("loaded_at") <= w)
+    seen += [r.order_id for r in first.collect()]
+    while True:
+        batch = rows_after_watermark(df, w).where(F.col("loaded_at") <= F.lit(w) + F.expr("INTERVAL 7 DAYS"))
+        rows = batch.collect()
+        if not rows:
+            break
+        seen += [r.order_id for r in rows]
+        w = max(r.loaded_at for r in rows)
+    assert sorted(seen) == [1, 2, 3, 3, 4]
