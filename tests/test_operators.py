@@ -139,3 +139,17 @@ def test_watermark_reads_chain_without_gaps_or_repeats(spark):
         seen += [r.order_id for r in rows]
         w = max(r.loaded_at for r in rows)
     assert sorted(seen) == [1, 2, 3, 3, 4]
+
+
+def test_upsert_keeps_the_winner(spark):
+    import datetime as dt
+    from basketlake.operators.changes import upsert
+    ddl = "k INT, v STRING, load_id STRING, loaded_at TIMESTAMP"
+    new, old = dt.datetime(2026, 2, 1), dt.datetime(2026, 1, 1)
+    target = spark.createDataFrame([(1, "kept", "L2", new), (2, "replaced", "L1", old)], ddl)
+    changes_ = spark.createDataFrame([(1, "older", "L1", old), (2, "newer", "L2", new),
+                                      (2, "newer", "L2", new), (3, "added", "L2", new)], ddl)
+    merged = upsert(target, changes_, ["k"], ["v"])
+    assert sorted((r.k, r.v) for r in merged.collect()) == [(1, "kept"), (2, "newer"), (3, "added")]
+    again = upsert(merged, changes_, ["k"], ["v"])
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in merged.collect())
