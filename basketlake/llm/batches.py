@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +30,14 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
-def text_steps(batches: Iterator[pa.RecordBatch], text: str = "text",
+def text_steps(batches: Iterator[pa.RecordBatch], place: int = 1,
                step_chars: int = STEP_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
-    """Cut Arrow batches into slices of at most ``step_chars`` bytes of text (one row at least)."""
+    """Slices of Arrow batches with the texts of their column ``place``.
+
+    A slice has at most ``step_chars`` bytes of text, or one row.
+    """
     for batch in batches:
-        values = batch.column(batch.schema.get_field_index(text))
+        values = batch.column(place)
         sizes = pc.binary_length(values).fill_null(0).to_pylist()
         start = held = 0
         for i, size in enumerate(sizes):
@@ -43,3 +47,14 @@ def text_steps(batches: Iterator[pa.RecordBatch], text: str = "text",
             held += size
         if start < len(sizes):
             yield batch.slice(start), values.slice(start).to_pylist()
+
+
+def where_text(docs: DataFrame, kept: Callable[[list[str | None]], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` whose texts ``kept`` accepts, with all their columns."""
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_steps(batches, place):
+            yield batch.filter(pa.array(kept(texts), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

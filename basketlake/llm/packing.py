@@ -15,11 +15,11 @@ shuffled and memory stays bounded.
 from __future__ import annotations
 
 import os
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 WINDOW = 2048
 #: Tokens that a pool holds before it is packed to the end.
 POOL_TOKENS = 4_000_000
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 900_000
 PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
 
@@ -60,14 +60,23 @@ class WordTokenizer:
     def _learn(self, words: set[bytes]) -> None:
         # A final stop or comma after a letter is a token of its own.
         marked = {w for w in words if len(w) > 1 and w[-1] in b".," and w[-2:-1].isalpha()}
-        plain = list((words - marked | {w[:-1] for w in marked} | {b".", b","})
-                     .difference(self.known))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in plain],
+        plain = (words - marked | {w[:-1] for w in marked} | {b".", b","}).difference(self.known)
+        # The vocabulary's clean-up and splitting leave ASCII letters as they are.
+        ascii_words = list(filter(bytes.isalpha, plain))
+        merge = self.tokenizer.model.tokenize
+        for w in ascii_words:
+            self.known[w] = _packed([token.id for token in merge(w.decode())])
+        others = list(plain.difference(ascii_words))
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in others],
                                                  add_special_tokens=False)
-        self.known.update(zip(plain, (np.array(x.ids, "<u4").tobytes() for x in found)))
+        self.known.update(zip(others, (_packed(x.ids) for x in found)))
         self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @cache
 def _tokenizer(path: str) -> WordTokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
@@ -159,7 +168,7 @@ def pack(docs: DataFrame, vocabulary_file: str, window: int = WINDOW, end_id: in
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, pool = _tokenizer(vocabulary_file), Pool(window)
-        end = np.array([end_id], "<u4").tobytes()
+        end = _packed([end_id])
         next_id = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
 
