@@ -33,14 +33,14 @@ CLASSES = OWN_CLASS + SHARED_CLASSES
 CONTEXT = 4
 WIDTH = 16
 #: Frequent tokens whose counts go to every task.
-KNOWN_TOKENS = 200_000
+KNOWN_TOKENS = 130_000
 #: Training documents that the vectors are fitted on: those with the smallest hashed ids.
 SAMPLE_DOCS = 2_500
 NOISE = 64
 BATCH = 4_096
 EPOCHS = 3
 #: Different tokens that a task counts before it passes the counts on.
-COUNTED_TOKENS = 500_000
+COUNTED_TOKENS = 150_000
 #: The token after a text's last word.  It holds white space, so no word is equal to it.
 END = b"\n"
 
