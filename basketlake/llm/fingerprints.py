@@ -61,20 +61,20 @@ def _samples(weights: list[str]) -> list[Column]:
     return found
 
 
-def signatures(counts: DataFrame, weights: list[str], facts: list[str]) -> DataFrame:
+def signatures(counts: DataFrame, weights: list[str]) -> DataFrame:
     """Fingerprints (arrays of longs) of texts given as weighted words.
 
     ``counts`` has ``doc_id``, ``term`` (a hash) and counts in the columns ``weights``; a
     count of 0 means that the text lacks the word.  One row per ``doc_id``, with a column for
-    each of ``weights`` and the columns ``facts``, which a ``doc_id`` has only one value of.
+    each of ``weights``.
     """
     logs = [F.when(F.col(w) > 0, F.log(w)).alias(w) for w in weights]
-    rows = counts.select("doc_id", *facts, "term", *logs, F.explode(
+    rows = counts.select("doc_id", "term", *logs, F.explode(
         F.array(*map(F.lit, range(GROUPS)))).alias("part"))
-    rows = rows.groupBy("doc_id", *facts, "part").agg(*_samples(weights))
+    rows = rows.groupBy("doc_id", "part").agg(*_samples(weights))
     low = [F.array(*[F.col(f"{w}_{i}").bitwiseAND(F.lit(0xFFFFFFFF)) for i in range(EACH)])
            for w in weights]
-    return rows.groupBy("doc_id", *facts).agg(*[
+    return rows.groupBy("doc_id").agg(*[
         F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("part", x.alias("s")))),
                               lambda row: row["s"])).alias(w) for w, x in zip(weights, low)])
 
@@ -131,24 +131,25 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         _spaced(F.col("stays")), " ", -1)))
     cut = F.length("stays") - F.col("open")
     both = both.select(
-        "doc_id", "n_chars", F.unhex(F.sha2(F.concat("stays", "head"), 256)).alias("digest"),
+        "doc_id", "n_chars", F.sha2(F.concat("stays", "head"), 256).alias("edited_sha256"),
         F.when(cut > 0, words(F.substring("text", F.lit(1), cut - 1))).otherwise(
             F.array().cast("array<string>")).alias("shared"),
         words(F.substring("text", cut + 1, size)).alias("own"),
         words(F.concat(F.substring("stays", cut + 1, size), "head")).alias("changed"))
     terms = both.select(
-        "doc_id", "n_chars", "digest", F.size("shared").alias("a"),
+        "doc_id", F.size("shared").alias("a"),
         (F.size("shared") + F.size("own")).alias("b"),
         F.posexplode(F.concat("shared", "own", "changed")).alias("i", "word"))
-    counts = terms.groupBy("doc_id", "n_chars", "digest", F.xxhash64("word").alias("term")).agg(
+    counts = terms.groupBy("doc_id", F.xxhash64("word").alias("term")).agg(
         F.count_if(F.col("i") < F.col("b")).alias("text"),
         F.count_if((F.col("i") < F.col("a")) | (F.col("i") >= F.col("b"))).alias("edited"))
-    # The few facts of a document travel with its words, so its text is shuffled only once.
-    prints = stored(signatures(counts, ["text", "edited"], ["n_chars", "digest"]), "fingerprints")
+    # In one plan, both sides of this join read the same shuffled texts.
+    prints = stored(both.select("doc_id", "n_chars", "edited_sha256").join(
+        signatures(counts, ["text", "edited"]), "doc_id"), "fingerprints")
     nearby = prints.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next"))
     return prints.join(order.select("doc_id", "next_id"), "doc_id").join(
         nearby, "next_id").select(
-        "doc_id", F.col("n_chars").cast("bigint"), F.lower(F.hex("digest")).alias("edited_sha256"),
+        "doc_id", F.col("n_chars").cast("bigint"), "edited_sha256",
         as_text("text").alias("fingerprint"), as_text("edited").alias("edited_fingerprint"),
         likeness("text", "edited").alias("near_edited"), likeness("text", "next").alias("near_next"))
 
