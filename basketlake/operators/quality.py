@@ -172,7 +172,7 @@ def run_rules(tables: dict[str, DataFrame], rules: Sequence[Rule] = RULES) -> Da
         if row_rules:
             agg = df.agg(*[_row_rule_failures(r).alias(f"_r{i}") for i, r in enumerate(row_rules)])
             parts.append(agg.select(F.explode(F.array(*[
-                F.struct(F.lit(r.column).alias("column_name"), F.lit(r.rule).alias("rule"),
+                F.struct(F.lit(r.column).alias("column_name"), F.lit("assertion" if r.column is None else r.rule).alias("rule"),
                          F.col(f"_r{i}").cast("long").alias("failures"))
                 for i, r in enumerate(row_rules)])).alias("_x"))
                 .select(F.lit(table).alias("table_name"), "_x.*"))
@@ -185,7 +185,7 @@ def run_rules(tables: dict[str, DataFrame], rules: Sequence[Rule] = RULES) -> Da
                 continue
             parts.append(n.select(F.lit(table).alias("table_name"),
                                   F.lit(r.column).cast("string").alias("column_name"),
-                                  F.lit(r.rule).alias("rule"),
+                                  F.lit("assertion" if r.column is None else r.rule).alias("rule"),
                                   F.col("failures").cast("long").alias("failures")))
     out = parts[0]
     for p in parts[1:]:

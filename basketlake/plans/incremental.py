@@ -17,6 +17,7 @@ The result equals a full rebuild over all rows landed so far.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,9 +106,8 @@ def apply_increment(spark: SparkSession, wh: Warehouse, raw: dict[str, DataFrame
 
 def default_cutoffs(raw: dict[str, DataFrame], runs: int = 4) -> list:
     """``runs`` cutoffs spread over the distinct load times, the last one the latest load."""
-    times = sorted(r[0] for r in raw["order_lines"].select("loaded_at")
-                   .unionByName(raw["shop_orders"].select("loaded_at"))
-                   .unionByName(raw["products"].select("loaded_at")).distinct().collect())
+    loads = [raw[name].select("loaded_at").distinct() for name in RAW_TABLES]
+    times = sorted(r[0] for r in reduce(DataFrame.union, loads).distinct().collect())
     picks = [times[max(0, (len(times) * (i + 1)) // runs - 1)] for i in range(runs)]
     return sorted(set(picks))
 

@@ -37,7 +37,8 @@ def ingest_directory(spark: SparkSession, folder: str, glob: str = "*.csv") -> d
     tables: dict[str, DataFrame] = {}
     for row in listing.toLocalIterator():
         stem = os.path.basename(row.path).split(".")[0]
-        tables.setdefault(stem, scan_csv(spark, row.path))
+        rows = scan_csv(spark, row.path)
+        tables[stem] = tables[stem].unionByName(rows) if stem in tables else rows
     return tables
 
 
