@@ -5,6 +5,7 @@ All texts, labels and control strings here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -126,10 +127,20 @@ def test_fingerprints_estimate_similarity(docs, texts):
         a, b = (Counter(x.replace("\n", " ").split(" ")) for x in (text, other))
         errors.append(found[i]["near_next"] - sum((a & b).values()) / sum((a | b).values()))
         assert found[i]["n_chars"] == len(text)
+        edited = text[:len(text) - len(text) // 2] + other[:len(text) // 2]
+        assert found[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
     assert abs(np.mean(errors)) < 0.05
     assert found[6]["fingerprint"] == found[7]["fingerprint"]
 
 
+def test_fingerprints_of_repeated_and_missing_ids(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "longer text"), (None, "x"), (2, None)]
+    odd = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = _by_id(fingerprints.edited_fingerprints(odd))
+    assert {i: row["n_chars"] for i, row in found.items()} == {1: 11, 2: 0}
+    assert fingerprints.edited_fingerprints(odd.where("false")).count() == 0
+
+
 def test_model_probabilities_sum_to_one(docs, texts):
     found = _by_id(lm_scores.score_all(docs))
     assert len(found) == len(texts) and all(math.isfinite(r["score"]) for r in found.values())
