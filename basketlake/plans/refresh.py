@@ -54,11 +54,13 @@ class _Run:
     def table(self, name: str, build: Callable[[], DataFrame], partition_by=()) -> DataFrame:
         last = self.wh.last_commit(name) if self.resuming else None
         if last is None or last["run_id"] != self.run_id:
-            self.wh.write(build(), name, partition_by, run_id=self.run_id)
+            generation = self.wh.write(build(), name, partition_by, run_id=self.run_id)
+        else:
+            generation = last["generation"]
         self.steps += 1
         if self.stop_after is not None and self.steps >= self.stop_after:
             raise RefreshStopped(f"stopped after step {self.steps} ({name})")
-        return self.wh.read(name)
+        return self.wh.read(name, generation)
 
 
 def silver_base(run: _Run, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -114,16 +116,20 @@ def silver_base_tables(spark: SparkSession, folder: str, wh: Warehouse | None =
     return row_counts(silver_base(run, read_raw_tables(spark, folder)))
 
 
+def fresh_gold(spark: SparkSession, folder: str, wh: Warehouse) -> dict[str, DataFrame]:
+    """Write silver and gold anew from the raw tables; the five gold tables as written."""
+    run = _Run(wh, None, None)
+    raw = read_raw_tables(spark, folder)
+    fact = silver_joined(run, silver_base(run, raw), raw["products"])["order_line_fact"]
+    return gold_layer(run, fact)
+
+
 def gold_tables_write(spark: SparkSession, folder: str, wh: Warehouse | None = None
                       ) -> DataFrame:
     """Write the five gold tables from a freshly built fact and report rows per partition."""
     wh = wh or warehouse_for(spark, folder)
-    run = _Run(wh, None, None)
-    raw = read_raw_tables(spark, folder)
-    fact = silver_joined(run, silver_base(run, raw), raw["products"])["order_line_fact"]
-    gold = gold_layer(run, fact)
     parts = []
-    for name, df in gold.items():
+    for name, df in fresh_gold(spark, folder, wh).items():
         by = GOLD_SPECS[name].partition_by
         value = F.col(by[0]).cast("string") if by else F.lit(None).cast("string")
         parts.append(df.groupBy(value.alias("partition_value"))
@@ -182,15 +188,11 @@ def refresh_after_stop(spark: SparkSession, folder: str, wh: Warehouse | None =
 
 
 def stage_gold_copies(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
-    """Copy each stored gold table to a staged table and check the copy row for row."""
+    """Write the gold tables, copy each to a staged table and check the copy row for row."""
     wh = wh or warehouse_for(spark, folder)
-    if not all(wh.exists(f"gold/{n}") for n in GOLD_SPECS):
-        gold_tables_write(spark, folder, wh).collect()
     parts = []
-    for name in GOLD_SPECS:
-        gold = wh.read(f"gold/{name}")
-        wh.write(gold, f"staging/{name}")
-        copy = wh.read(f"staging/{name}")
+    for name, gold in fresh_gold(spark, folder, wh).items():
+        copy = wh.read(f"staging/{name}", wh.write(gold, f"staging/{name}"))
         same = copy.schema == gold.schema and \
             copy.exceptAll(gold).isEmpty() and gold.exceptAll(copy).isEmpty()
         parts.append(copy.agg(F.count(F.lit(1)).alias("rows"))
@@ -217,12 +219,10 @@ def upsert_job(spark: SparkSession, folder: str, name: str, cutoff=None,
     else:
         t = F.lit(cutoff).cast("timestamp")
     target = dedupe.dedupe_table(raw.where(F.col("loaded_at") <= t), name)
-    wh.write(target, f"changes/{name}_target")
-    stored_target = wh.read(f"changes/{name}_target")
+    stored_target = wh.read(f"changes/{name}_target", wh.write(target, f"changes/{name}_target"))
     changed = raw.where(F.col("loaded_at") > t)
     merged = changes.upsert_table(stored_target, changed, name)
-    wh.write(merged, f"changes/{name}_merged")
-    return wh.read(f"changes/{name}_merged")
+    return wh.read(f"changes/{name}_merged", wh.write(merged, f"changes/{name}_merged"))
 
 
 def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,17 +237,16 @@ def amend_orders(spark: SparkSession, folder: str, wh: Warehouse | None = None)
     """Amend deduplicated orders and write the result to a new table."""
     wh = wh or warehouse_for(spark, folder)
     orders = dedupe.dedupe_orders(read_raw(spark, folder, "shop_orders"))
-    wh.write(changes.amend(orders, **changes.default_order_amendment()), "changes/amended_orders")
-    return wh.read("changes/amended_orders")
+    amended = changes.amend(orders, **changes.default_order_amendment())
+    return wh.read("changes/amended_orders", wh.write(amended, "changes/amended_orders"))
 
 
 def register_mart_views(spark: SparkSession, folder: str, wh: Warehouse | None = None
                         ) -> DataFrame:
-    """Register the five mart views over the stored gold tables (writing gold if absent)."""
+    """Write the gold tables and register the five mart views over them."""
     from basketlake.plans.views import register_mart_views as register
     wh = wh or warehouse_for(spark, folder)
-    if not all(wh.exists(f"gold/{n}") for n in GOLD_SPECS):
-        gold_tables_write(spark, folder, wh).collect()
+    fresh_gold(spark, folder, wh)
     return register(spark, wh)
 
 
@@ -266,8 +265,7 @@ def _written(spark: SparkSession, folder: str, name: str, df: DataFrame,
              partition_by=(), wh: Warehouse | None = None) -> DataFrame:
     """Write ``df`` as table ``name`` of the folder's warehouse and return it read back."""
     wh = wh or warehouse_for(spark, folder)
-    wh.write(df, name, partition_by)
-    return wh.read(name)
+    return wh.read(name, wh.write(df, name, partition_by))
 
 
 def enrich_products_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Stored tables: generation-partitioned Parquet with a small commit log.
 
 A table is a folder.  Each write appends a new ``generation=<id>`` partition (plus
-any partition columns of its own) and, only after Spark has committed the data
+folders ``by_<column>`` for its own partition columns) and, only after Spark has committed the data
 files, appends one record to the table's ``_commits`` log (JSON Lines written by
 Spark).  Readers take the latest committed generation, so
 
@@ -11,6 +11,9 @@ Spark).  Readers take the latest committed generation, so
 * nothing is deleted: earlier generations stay until an operator prunes them, and
   no job overwrites a path it reads.
 
+The data files keep the partition columns too.  Folder names hold a marked copy, since a
+folder name alone cannot tell an empty string from NULL.
+
 Generation ids start with the commit clock in nanoseconds, so they sort by time.
 The folder root comes from the caller; :func:`shared_root` reads the shared folder
 a cluster names in ``spark.checkpoint.dir``.
@@ -31,7 +34,7 @@ from pyspark.sql import types as T
 
 GENERATION = "generation"
 COMMIT_SCHEMA = ("table_name STRING, generation STRING, run_id STRING, schema_json STRING, "
-                 "partition_by STRING, committed_at TIMESTAMP")
+                 "partition_by STRING, is_empty BOOLEAN, committed_at TIMESTAMP")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -57,8 +60,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Commits made through this object; the log is read only for other tables.
-        self._known: dict[str, dict] = {}
+        # Commits made through this object by generation: reading one back needs no log.
+        self._own: dict[str, dict] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -74,13 +77,16 @@ class Warehouse:
                 return None
             raise
 
-    def last_commit(self, name: str) -> dict | None:
-        """The latest commit record of a table, or None if it was never committed."""
-        if name in self._known:
-            return self._known[name]
+    def last_commit(self, name: str, generation: str | None = None) -> dict | None:
+        """The latest commit record of a table, or that of one generation; None if there is none.
+
+        The log is read each time, so commits of other writers are seen.
+        """
         log = self._commit_log(name)
         if log is None:
             return None
+        if generation is not None:
+            log = log.where(F.col(GENERATION) == generation)
         rows = log.orderBy(F.col("generation").desc()).limit(1).collect()
         return rows[0].asDict() if rows else None
 
@@ -88,41 +94,47 @@ class Warehouse:
               run_id: str | None = None) -> str:
         """Write ``df`` as a new generation of table ``name`` and commit it."""
         gen = new_generation()
-        (df.withColumn(GENERATION, F.lit(gen))
+        folders = {f"by_{c}": F.concat(F.lit("="), F.col(c).cast("string")) for c in partition_by}
+        (df.withColumns({GENERATION: F.lit(gen), **folders})
          .write.mode("append")
-         .partitionBy(GENERATION, *partition_by)
+         .partitionBy(GENERATION, *folders)
          .parquet(self.path(name)))
+        # Spark creates no folder for a generation without rows.
         record = [(name, gen, run_id, df.schema.json(), json.dumps(list(partition_by)),
-                   dt.datetime.now(dt.timezone.utc))]
+                   self._files(name, gen, df.schema) is None, dt.datetime.now(dt.timezone.utc))]
         (self.spark.createDataFrame(record, COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").json(self._commits(name)))
-        self._known[name] = dict(zip(
-            ["table_name", "generation", "run_id", "schema_json", "partition_by", "committed_at"],
-            record[0]))
+        self._own[gen] = dict(zip([c.split()[0] for c in COMMIT_SCHEMA.split(", ")], record[0]))
         return gen
 
+    def _files(self, name: str, gen: str, schema: T.StructType) -> DataFrame | None:
+        """The files of one generation, or None if it has no folder."""
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.path(name)}/{GENERATION}={gen}")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return None
+
     def exists(self, name: str) -> bool:
         return self.last_commit(name) is not None
 
     def read(self, name: str, generation: str | None = None) -> DataFrame:
-        """The rows of the latest committed generation, with the written schema and order.
+        """The rows of the latest or a given committed generation, as they were written.
 
-        Partition columns come back with their written types and in their written
-        position, whatever Parquet partition discovery would infer.
+        A generation that was written with rows but has lost its folder raises an error.
         """
-        commit = self.last_commit(name)
+        commit = self._own.get(generation) or self.last_commit(name, generation)
         if commit is None:
             raise FileNotFoundError(f"table {name!r} has no committed generation")
-        gen = generation or commit["generation"]
         schema = T.StructType.fromJson(json.loads(commit["schema_json"]))
-        # Only the generation's own folder is listed, however many generations exist.
-        try:
-            df = self.spark.read.schema(schema).parquet(f"{self.path(name)}/{GENERATION}={gen}")
-        except Exception as exc:
-            # An empty write commits without creating a folder: the table has no rows.
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
+        if commit["is_empty"]:
             return self.spark.createDataFrame([], schema)
+        # Only the generation's own folder is listed, however many generations exist.
+        df = self._files(name, commit["generation"], schema)
+        if df is None:
+            raise FileNotFoundError(
+                f"files of table {name!r}, generation {commit['generation']}, are missing")
         return df.select(*[F.col(f.name) for f in schema.fields])
 
     def sql_source(self, name: str) -> str:
