@@ -278,3 +278,46 @@ REGISTER_MART_VIEWS_SQL = GOLD_CTES + """
 SELECT 'product_mart' AS view_name, count(*) AS rows FROM pm UNION ALL
 SELECT 'department_mart', count(*) FROM dm UNION ALL SELECT 'aisle_mart', count(*) FROM am
 UNION ALL SELECT 'time_mart', count(*) FROM tm UNION ALL SELECT 'user_mart', count(*) FROM um"""
+
+# --- repeat purchases, versions and lost lines -------------------------------------------
+DEPARTMENT_SHARE_BY_DAY_SQL = SILVER_CTES + """
+SELECT order_dow,
+       CASE order_dow WHEN 0 THEN 'Saturday' WHEN 1 THEN 'Sunday' WHEN 2 THEN 'Monday'
+                      WHEN 3 THEN 'Tuesday' WHEN 4 THEN 'Wednesday' WHEN 5 THEN 'Thursday'
+                      WHEN 6 THEN 'Friday' END AS day_of_week,
+       department_id, department, count(*) AS lines,
+       count(*) / sum(count(*)) OVER (PARTITION BY order_dow) AS share
+FROM fact GROUP BY order_dow, department_id, department"""
+UNMATCHED_ORDER_LINES_SQL = SILVER_CTES + """
+SELECT l.order_id, l.product_id, l.add_to_cart_order, l.reordered, l.load_id, l.loaded_at,
+       CASE WHEN p.product_id IS NULL THEN 'unknown_product'
+            WHEN NOT EXISTS (SELECT 1 FROM aisles a WHERE a.aisle_id = p.aisle_id)
+            THEN 'unknown_aisle'
+            WHEN NOT EXISTS (SELECT 1 FROM departments d WHERE d.department_id = p.department_id)
+            THEN 'unknown_department'
+            ELSE 'unknown_order' END AS reason
+FROM lin l LEFT JOIN prod p ON p.product_id = l.product_id
+WHERE NOT EXISTS (SELECT 1 FROM fact f
+                  WHERE f.order_id = l.order_id AND f.product_id = l.product_id)"""
+PRODUCT_HISTORY_SQL = """
+WITH kept AS (SELECT * FROM products QUALIFY row_number() OVER (
+       PARTITION BY product_id, loaded_at ORDER BY load_id DESC, product_name ASC NULLS LAST,
+       aisle_id ASC NULLS LAST, department_id ASC NULLS LAST) = 1),
+starts AS (SELECT * FROM kept WINDOW w AS (PARTITION BY product_id ORDER BY loaded_at)
+     QUALIFY row_number() OVER w = 1
+       OR product_name IS DISTINCT FROM lag(product_name) OVER w
+       OR aisle_id IS DISTINCT FROM lag(aisle_id) OVER w
+       OR department_id IS DISTINCT FROM lag(department_id) OVER w)
+SELECT product_id, product_name, aisle_id, department_id, loaded_at AS valid_from,
+       lead(loaded_at) OVER (PARTITION BY product_id ORDER BY loaded_at) AS valid_to
+FROM starts"""
+REBUY_INTERVALS_SQL = SILVER_CTES + """,
+days AS (SELECT o.order_id, coalesce(sum(e.days_since_prior_order::DOUBLE), 0) AS day
+         FROM ord o JOIN ord e ON e.user_id = o.user_id AND e.order_number <= o.order_number
+         GROUP BY o.order_id),
+gaps AS (SELECT product_id, product_name, day - lag(day) OVER (
+                PARTITION BY user_id, product_id ORDER BY day) AS gap
+         FROM fact JOIN days USING (order_id))
+SELECT product_id, product_name, count(*) AS intervals, avg(gap) AS mean_days,
+       median(gap) AS median_days
+FROM gaps WHERE gap IS NOT NULL GROUP BY product_id, product_name"""

@@ -13,20 +13,26 @@ uninterrupted run would.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlake.model import GOLD_SPECS, RAW_TABLES
 from basketlake.operators import changes, conform, dedupe, quality
 from basketlake.operators.measures import row_counts
 from basketlake.plans import layers
-from basketlake.sources.storage import Warehouse, folder_key, shared_root
-from basketlake.sources.tables import read_raw, read_raw_tables
+from basketlake.sources import landing
+from basketlake.sources.storage import Attempt, Warehouse, folder_key, shared_root
+from basketlake.sources.tables import read_raw, read_raw_tables, read_table
 
 SILVER_JOINED = ("enrich_products", "enrich_lines", "order_line_fact")
+RULES = "checks/quality_rule_suite"
+FINISHED = "runs/finished"
 MART_NAMES = ("product_mart", "department_mart", "aisle_mart", "time_mart", "user_mart")
 
 
@@ -47,31 +53,55 @@ class _Run:
         self.wh = wh
         # Only a named run can be resuming; a fresh one never finds its own commits.
         self.resuming = run_id is not None
-        self.run_id = run_id or uuid.uuid4().hex
+        self.attempt = Attempt(run_id or uuid.uuid4().hex)
         self.stop_after = stop_after
         self.steps = 0
 
-    def table(self, name: str, build: Callable[[], DataFrame], partition_by=()) -> DataFrame:
+    def _write(self, name: str, build: Callable[[], DataFrame], partition_by=(),
+               note: Callable[[DataFrame], str] | None = None) -> DataFrame:
         last = self.wh.last_commit(name) if self.resuming else None
-        if last is None or last["run_id"] != self.run_id:
-            generation = self.wh.write(build(), name, partition_by, run_id=self.run_id)
+        if last is None or last["run_id"] != self.attempt.run_id:
+            df = build()
+            generation = self.wh.write(df, name, partition_by, self.attempt, note and note(df))
         else:
             generation = last["generation"]
-        self.steps += 1
-        if self.stop_after is not None and self.steps >= self.stop_after:
-            raise RefreshStopped(f"stopped after step {self.steps} ({name})")
         return self.wh.read(name, generation)
 
+    def tables(self, layer: str, builds: dict[str, Callable[[], DataFrame]],
+               partition_by: dict[str, tuple[str, ...]] | None = None) -> dict[str, DataFrame]:
+        """Write tables that do not depend on each other, as Spark jobs side by side."""
+        names = list(builds)
+        if self.stop_after is not None:
+            names = names[:self.stop_after - self.steps]
+        with ThreadPoolExecutor(len(builds)) as pool:
+            out = dict(zip(names, pool.map(lambda name: self._write(
+                f"{layer}/{name}", builds[name], (partition_by or {}).get(name, ())), names)))
+        self._stepped(len(names), f"{layer}/{names[-1]}")
+        return out
+
+    def table(self, name: str, build: Callable[[], DataFrame],
+              note: Callable[[DataFrame], str] | None = None) -> DataFrame:
+        out = self._write(name, build, note=note)
+        self._stepped(1, name)
+        return out
+
+    def _stepped(self, steps: int, last: str) -> None:
+        self.steps += steps
+        if self.stop_after is not None and self.steps >= self.stop_after:
+            raise RefreshStopped(f"stopped after step {self.steps} ({last})")
+
+    def finish(self) -> None:
+        """Commit the end of the run."""
+        done = self.wh.spark.createDataFrame([(self.attempt.id,)], "attempt_id STRING")
+        self.wh.write(done, FINISHED, attempt=self.attempt)
+
 
 def silver_base(run: _Run, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write the five deduplicated base tables (orders with their flags)."""
-    out = {}
-    for name in RAW_TABLES:
-        def build(name=name):
-            d = dedupe.dedupe_table(raw[name], name)
-            return conform.order_flags(d) if name == "shop_orders" else d
-        out[name] = run.table(f"silver/{name}", build)
-    return out
+    def build(name: str) -> DataFrame:
+        d = dedupe.dedupe_table(raw[name], name)
+        return conform.order_flags(d) if name == "shop_orders" else d
+    return run.tables("silver", {name: partial(build, name) for name in RAW_TABLES})
 
 
 def silver_joined(run: _Run, base: dict[str, DataFrame], raw_products: DataFrame
@@ -88,14 +118,13 @@ def silver_joined(run: _Run, base: dict[str, DataFrame], raw_products: DataFrame
 def gold_layer(run: _Run, fact: DataFrame) -> dict[str, DataFrame]:
     """Write the five gold tables, four of them partitioned."""
     g = layers.gold(fact).tables()
-    return {name: run.table(f"gold/{name}", lambda name=name: g[name],
-                            GOLD_SPECS[name].partition_by)
-            for name in GOLD_SPECS}
+    return run.tables("gold", {name: partial(g.get, name) for name in GOLD_SPECS},
+                      {name: spec.partition_by for name, spec in GOLD_SPECS.items()})
 
 
 def mart_layer(run: _Run, gold: dict[str, DataFrame]) -> dict[str, DataFrame]:
     m = layers.mart_layer(gold).tables()
-    return {name: run.table(f"mart/{name}", lambda name=name: m[name]) for name in MART_NAMES}
+    return run.tables("mart", {name: partial(m.get, name) for name in MART_NAMES})
 
 
 def build_silver(spark: SparkSession, folder: str, wh: Warehouse | None = None,
@@ -141,38 +170,132 @@ def gold_tables_write(spark: SparkSession, folder: str, wh: Warehouse | None = N
     return out
 
 
+def _failed_rules(rules: DataFrame) -> list[str]:
+    """The failed rules as ``table:column:rule``, sorted."""
+    return sorted(f"{r.table_name}:{r.column_name or ''}:{r.rule}"
+                  for r in rules.where(~F.col("passed")).collect())
+
+
+def _refresh(run: _Run, raw: dict[str, DataFrame], fail_on_rules: bool) -> DataFrame:
+    """Build every layer from the five raw tables, run the rules and report the rows."""
+    spark = run.wh.spark
+    base = silver_base(run, raw)
+    joined = silver_joined(run, base, raw["products"])
+    gold = gold_layer(run, joined["order_line_fact"])
+    marts = mart_layer(run, gold)
+
+    def check() -> DataFrame:
+        # One row per rule: collected so that the tables are checked once, not per reader.
+        rules = quality.run_rules({**gold, **marts})
+        return spark.createDataFrame(rules.collect(), rules.schema)
+
+    rules = run.table(RULES, check, note=lambda df: json.dumps(_failed_rules(df)))
+    run.finish()
+    failed = len(_failed_rules(rules))
+    if fail_on_rules and failed:
+        raise RuntimeError(f"{failed} data-quality rules failed")
+    out = spark.createDataFrame([("checks", "failed_rules", failed)],
+                                "layer STRING, table_name STRING, rows BIGINT")
+    for layer, tables in (("silver", {**base, **joined}), ("gold", gold), ("mart", marts)):
+        out = out.unionByName(row_counts(tables).withColumn("layer", F.lit(layer)))
+    return out
+
+
 def full_refresh(spark: SparkSession, folder: str, wh: Warehouse | None = None,
                  run_id: str | None = None, stop_after: int | None = None,
-                 fail_on_rules: bool = False) -> DataFrame:
+                 fail_on_rules: bool = False, keep: int | None = None) -> DataFrame:
     """Rebuild silver, gold and marts from the raw tables and run the quality rules.
 
     Returns ``(layer, table_name, rows)`` per written table plus
     ``('checks', 'failed_rules', n)``.  With ``fail_on_rules`` a failed rule raises
     after everything has been written.  ``stop_after`` stops the run after that
-    many table steps; rerunning with the same ``run_id`` resumes it.
+    many table steps; rerunning with the same ``run_id`` resumes it.  ``keep`` then
+    removes all but that many generations of each table written through ``wh``.
     """
     wh = wh or warehouse_for(spark, folder)
-    run = _Run(wh, run_id, stop_after)
-    raw = read_raw_tables(spark, folder)
-    base = silver_base(run, raw)
-    joined = silver_joined(run, base, raw["products"])
-    gold = gold_layer(run, joined["order_line_fact"])
-    marts = mart_layer(run, gold)
-    rules = run.table("checks/quality_rule_suite",
-                      lambda: quality.run_rules({**gold, **marts}))
-    failed = rules.where(~F.col("passed")).count()
-    if fail_on_rules and failed:
-        raise RuntimeError(f"{failed} data-quality rules failed")
-    counts = [row_counts(base).withColumn("layer", F.lit("silver")),
-              row_counts(joined).withColumn("layer", F.lit("silver")),
-              row_counts(gold).withColumn("layer", F.lit("gold")),
-              row_counts(marts).withColumn("layer", F.lit("mart")),
-              spark.createDataFrame([("checks", "failed_rules", failed)],
-                                    "layer STRING, table_name STRING, rows BIGINT")]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.select("layer", "table_name", "rows")
+    report = _refresh(_Run(wh, run_id, stop_after), read_raw_tables(spark, folder), fail_on_rules)
+    if keep is not None:
+        wh.prune(keep)
+    return report
+
+
+def refresh_from_files(spark: SparkSession, folder: str, wh: Warehouse | None = None,
+                       run_id: str | None = None, fail_on_rules: bool = False) -> DataFrame:
+    """A full refresh from landed files: typed bronze tables first, then all that follows.
+
+    Orders and lines come from the landed JSON lines, the catalogue from the staged CSV
+    files.  The report also has one row per bronze table with its rows as landed.
+    """
+    wh = wh or warehouse_for(spark, folder)
+    run = _Run(wh, run_id, None)
+    tables = landing.bronze_tables(read_table(spark, folder, "landed_records"))
+    bronze = run.tables("bronze", {name: partial(tables.get, name) for name in RAW_TABLES})
+    return _refresh(run, bronze, fail_on_rules).unionByName(
+        row_counts(bronze).withColumn("layer", F.lit("bronze")))
+
+
+def _fresh_store(spark: SparkSession, folder: str) -> Warehouse:
+    return Warehouse(spark, f"{warehouse_for(spark, folder).root}/runs/{uuid.uuid4().hex}")
+
+
+def prune_generations(spark: SparkSession, folder: str, keep: int = 2, runs: int = 3
+                      ) -> DataFrame:
+    """Refresh a new store several times, keeping the newest generations of each table.
+
+    One row per table and generation: whether its data is still stored, and its rows.
+    """
+    wh = _fresh_store(spark, folder)
+    for _ in range(runs):
+        full_refresh(spark, folder, wh, keep=keep)
+    return generations(wh)
+
+
+def generations(wh: Warehouse) -> DataFrame:
+    """Every committed generation of the silver, gold and mart tables, oldest first.
+
+    Columns: layer, table_name, generation (from 1), stored, rows (NULL once removed).
+    """
+    commits, pruned = wh.all_commits(), wh.pruned()
+    by_age = Window.partitionBy("table_name").orderBy("generation")
+    listed = commits.withColumn("nth", F.row_number().over(by_age).cast("long"))
+    gone = set() if pruned is None else {r.generation for r in pruned.collect()}
+    rows = [(*r.table_name.split("/"), r.nth, r.generation) for r in
+            listed.select("table_name", "nth", "generation").collect()
+            if r.table_name.split("/")[0] in ("silver", "gold", "mart")]
+    counts = row_counts({gen: wh.read(f"{layer}/{name}", gen)
+                         for layer, name, _, gen in rows if gen not in gone})
+    known = wh.spark.createDataFrame(
+        [(*r, r[3] not in gone) for r in rows],
+        "layer STRING, table_name STRING, generation BIGINT, _id STRING, stored BOOLEAN")
+    return (known.join(counts.select(F.col("table_name").alias("_id"), "rows"), "_id", "left")
+            .select("layer", "table_name", "generation", "stored", "rows"))
+
+
+def refresh_history(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
+    """Refresh a new store several times and list its runs."""
+    wh = _fresh_store(spark, folder)
+    for _ in range(runs):
+        full_refresh(spark, folder, wh)
+    return refresh_runs(wh)
+
+
+def refresh_runs(wh: Warehouse) -> DataFrame:
+    """One row per refresh that committed a table, read from the tables' commit records.
+
+    A run that stopped has no end; a restart is a run of its own.  ``failed_rules`` is NULL
+    if the rules did not run.
+    """
+    commits = wh.all_commits().where(F.col("attempt_id").isNotNull())
+    name = F.split_part("table_name", F.lit("/"), F.lit(2))
+    is_table = ~F.col("table_name").isin(FINISHED, RULES)
+    return (commits.groupBy(F.col("attempt_id").alias("run_id"))
+            .agg(F.min("attempt_started_at").alias("started_at"),
+                 F.max(F.when(F.col("table_name") == FINISHED, F.col("committed_at")))
+                 .alias("ended_at"),
+                 F.array_sort(F.collect_set(F.when(is_table, name))).alias("tables_written"),
+                 F.from_json(F.max(F.when(F.col("table_name") == RULES, F.col("note"))),
+                             "array<string>").alias("failed_rules"))
+            .where(F.size("tables_written") > 0))
 
 
 def refresh_after_stop(spark: SparkSession, folder: str, wh: Warehouse | None = None,
@@ -257,7 +380,7 @@ def incremental_fact_load(spark: SparkSession, folder: str, wh: Warehouse | None
     Returns the maintained fact without its audit columns.
     """
     from basketlake.plans.incremental import incremental_fact_load as run
-    wh = wh or Warehouse(spark, f"{warehouse_for(spark, folder).root}/runs/{uuid.uuid4().hex}")
+    wh = wh or _fresh_store(spark, folder)
     return run(spark, folder, wh, cutoffs)
 
 

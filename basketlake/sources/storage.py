@@ -8,8 +8,9 @@ Spark).  Readers take the latest committed generation, so
 * a write replaces the table's rows and schema for every later reader;
 * a write stopped part way (a lost driver, a failed job) leaves an uncommitted
   generation that no reader ever sees, and a rerun simply commits a new one;
-* nothing is deleted: earlier generations stay until an operator prunes them, and
-  no job overwrites a path it reads.
+* no job overwrites a path it reads.  Earlier generations stay until they are pruned;
+  :meth:`Warehouse.prune` removes only data that the same object wrote, so generations of
+  earlier processes are left to an operator.
 
 The data files keep the partition columns too.  Folder names hold a marked copy, since a
 folder name alone cannot tell an empty string from NULL.
@@ -27,14 +28,17 @@ import json
 import time
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 GENERATION = "generation"
 COMMIT_SCHEMA = ("table_name STRING, generation STRING, run_id STRING, schema_json STRING, "
-                 "partition_by STRING, is_empty BOOLEAN, committed_at TIMESTAMP")
+                 "partition_by STRING, is_empty BOOLEAN, committed_at TIMESTAMP, "
+                 "attempt_id STRING, attempt_started_at TIMESTAMP, note STRING")
+PRUNED_SCHEMA = "table_name STRING, generation STRING"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -50,6 +54,15 @@ def folder_key(folder: str) -> str:
     return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
 
 
+@dataclass(frozen=True)
+class Attempt:
+    """One start of a run.  A run that is started again keeps its run id in a new attempt."""
+
+    run_id: str
+    id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    started_at: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc))
+
+
 def new_generation() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -62,6 +75,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         # Commits made through this object by generation: reading one back needs no log.
         self._own: dict[str, dict] = {}
+        # Table of every generation that this object began to write and has not pruned.
+        self._begun: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -70,8 +85,19 @@ class Warehouse:
         return f"{self.path(name)}/_commits"
 
     def _commit_log(self, name: str) -> DataFrame | None:
+        return self._log(self._commits(name), COMMIT_SCHEMA)
+
+    def all_commits(self) -> DataFrame | None:
+        """The commit records of every table named ``<layer>/<table>``; None if there are none."""
+        return self._log(f"{self.root}/*/*/_commits", COMMIT_SCHEMA)
+
+    def pruned(self) -> DataFrame | None:
+        """Table and generation of all data removed by :meth:`prune`; None if there is none."""
+        return self._log(f"{self.root}/_pruned", PRUNED_SCHEMA)
+
+    def _log(self, path: str, schema: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self._commits(name))
+            return self.spark.read.schema(schema).json(path)
         except Exception as exc:  # the log does not exist until the first commit
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
@@ -91,17 +117,23 @@ class Warehouse:
         return rows[0].asDict() if rows else None
 
     def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
-              run_id: str | None = None) -> str:
-        """Write ``df`` as a new generation of table ``name`` and commit it."""
+              attempt: Attempt | None = None, note: str | None = None) -> str:
+        """Write ``df`` as a new generation of table ``name`` and commit it.
+
+        The commit record keeps the attempt that wrote it and a note.
+        """
         gen = new_generation()
+        self._begun[gen] = name
         folders = {f"by_{c}": F.concat(F.lit("="), F.col(c).cast("string")) for c in partition_by}
         (df.withColumns({GENERATION: F.lit(gen), **folders})
          .write.mode("append")
          .partitionBy(GENERATION, *folders)
          .parquet(self.path(name)))
         # Spark creates no folder for a generation without rows.
-        record = [(name, gen, run_id, df.schema.json(), json.dumps(list(partition_by)),
-                   self._files(name, gen, df.schema) is None, dt.datetime.now(dt.timezone.utc))]
+        record = [(name, gen, attempt and attempt.run_id, df.schema.json(),
+                   json.dumps(list(partition_by)), self._files(name, gen, df.schema) is None,
+                   dt.datetime.now(dt.timezone.utc), attempt and attempt.id,
+                   attempt and attempt.started_at, note)]
         (self.spark.createDataFrame(record, COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").json(self._commits(name)))
         self._own[gen] = dict(zip([c.split()[0] for c in COMMIT_SCHEMA.split(", ")], record[0]))
@@ -116,6 +148,34 @@ class Warehouse:
                 raise
             return None
 
+    def prune(self, keep: int) -> None:
+        """Remove the data of generations older than each table's ``keep`` newest committed ones.
+
+        Unfinished writes older than those go too.  Only generations written through this
+        object are removed; commit records stay, so the history of runs loses nothing.
+        """
+        if keep < 1:
+            raise ValueError("at least one generation must be kept")
+        commits = self.all_commits()
+        if commits is None:
+            return
+        newest = Window.partitionBy("table_name").orderBy(F.desc(GENERATION))
+        oldest_kept = {r.table_name: r.generation for r in
+                       commits.withColumn("_nth", F.row_number().over(newest))
+                       .where(F.col("_nth") == keep).select("table_name", GENERATION).collect()}
+        old = [(name, gen) for gen, name in self._begun.items() if gen < oldest_kept.get(name, "")]
+        if not old:
+            return
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for name, gen in old:
+            path = hadoop.Path(f"{self.path(name)}/{GENERATION}={gen}")
+            path.getFileSystem(conf).delete(path, True)
+        (self.spark.createDataFrame(old, PRUNED_SCHEMA)
+         .coalesce(1).write.mode("append").json(f"{self.root}/_pruned"))
+        for _, gen in old:
+            del self._begun[gen]
+
     def exists(self, name: str) -> bool:
         return self.last_commit(name) is not None
 
