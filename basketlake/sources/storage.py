@@ -5,7 +5,8 @@ folders ``by_<column>`` for its own partition columns) and, only after Spark has
 files, appends one record to the table's ``_commits`` log (JSON Lines written by
 Spark).  Readers take the latest committed generation, so
 
-* a write replaces the table's rows and schema for every later reader;
+* a write replaces the table's rows and schema for every later reader, while an append
+  adds rows that :meth:`Warehouse.read_appended` returns with the earlier ones;
 * a write stopped part way (a lost driver, a failed job) leaves an uncommitted
   generation that no reader ever sees, and a rerun simply commits a new one;
 * no job overwrites a path it reads.  Earlier generations stay until they are pruned;
@@ -37,7 +38,8 @@ from pyspark.sql import types as T
 GENERATION = "generation"
 COMMIT_SCHEMA = ("table_name STRING, generation STRING, run_id STRING, schema_json STRING, "
                  "partition_by STRING, is_empty BOOLEAN, committed_at TIMESTAMP, "
-                 "attempt_id STRING, attempt_started_at TIMESTAMP, note STRING")
+                 "attempt_id STRING, attempt_started_at TIMESTAMP, note STRING, "
+                 "appended BOOLEAN")
 PRUNED_SCHEMA = "table_name STRING, generation STRING"
 
 
@@ -117,10 +119,12 @@ class Warehouse:
         return rows[0].asDict() if rows else None
 
     def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
-              attempt: Attempt | None = None, note: str | None = None) -> str:
+              attempt: Attempt | None = None, note: str | None = None,
+              appended: bool = False) -> str:
         """Write ``df`` as a new generation of table ``name`` and commit it.
 
-        The commit record keeps the attempt that wrote it and a note.
+        The commit record keeps the attempt that wrote it and a note.  With ``appended``
+        the generation adds to those before it.
         """
         gen = new_generation()
         self._begun[gen] = name
@@ -133,7 +137,7 @@ class Warehouse:
         record = [(name, gen, attempt and attempt.run_id, df.schema.json(),
                    json.dumps(list(partition_by)), self._files(name, gen, df.schema) is None,
                    dt.datetime.now(dt.timezone.utc), attempt and attempt.id,
-                   attempt and attempt.started_at, note)]
+                   attempt and attempt.started_at, note, appended)]
         (self.spark.createDataFrame(record, COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").json(self._commits(name)))
         self._own[gen] = dict(zip([c.split()[0] for c in COMMIT_SCHEMA.split(", ")], record[0]))
@@ -197,6 +201,22 @@ class Warehouse:
                 f"files of table {name!r}, generation {commit['generation']}, are missing")
         return df.select(*[F.col(f.name) for f in schema.fields])
 
+    def read_appended(self, name: str) -> DataFrame:
+        """The rows of the last full write and of all appends since, with their ``generation``."""
+        log = self._commit_log(name)
+        commits = [] if log is None else log.orderBy(GENERATION).collect()
+        if not commits:
+            raise FileNotFoundError(f"table {name!r} has no committed generation")
+        full = [i for i, c in enumerate(commits) if not c.appended]
+        commits = commits[full[-1] if full else 0:]
+        schema = T.StructType.fromJson(json.loads(commits[-1].schema_json)).add(GENERATION, "string")
+        folders = [f"{self.path(name)}/{GENERATION}={c.generation}" for c in commits
+                   if not c.is_empty]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema).option("basePath", self.path(name))
+                .parquet(*folders))
+
     def sql_source(self, name: str) -> str:
         """SQL text reading the latest committed generation, resolved again on every read."""
         commit = self.last_commit(name)
