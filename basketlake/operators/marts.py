@@ -69,6 +69,13 @@ def time_mart(time_gold: DataFrame, cuts: DataFrame | None = None) -> DataFrame:
     return rank_global(named, "total_orders", "order_vol_rank")
 
 
+def user_segments(user_gold: DataFrame,
+                  segments: Sequence[tuple[float, str]] = USER_SEGMENTS,
+                  default: str = USER_SEGMENT_DEFAULT) -> DataFrame:
+    """User behaviour with a segment by order count."""
+    return user_gold.withColumn("user_segment", threshold_band("total_orders", segments, default))
+
+
 def user_mart(user_gold: DataFrame,
               segments: Sequence[tuple[float, str]] = USER_SEGMENTS,
               default: str = USER_SEGMENT_DEFAULT) -> DataFrame:
@@ -77,6 +84,6 @@ def user_mart(user_gold: DataFrame,
     Both ranks are over counts, whose distinct values are few (fewer than the square
     root of twice their sum), so the per-value rank tables are broadcast.
     """
-    seg = user_gold.withColumn("user_segment", threshold_band("total_orders", segments, default))
+    seg = user_segments(user_gold, segments, default)
     by_orders = rank_global(seg, "total_orders", "order_freq_rank")
     return rank_global(by_orders, "unique_products_count", "product_diversity_rank")

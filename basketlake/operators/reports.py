@@ -119,7 +119,8 @@ def segment_counts(user_mart: DataFrame) -> DataFrame:
     """Users per segment, largest first, with each segment's share of all users."""
     counts = user_mart.groupBy(F.col("user_segment").alias("segment")).agg(
         F.count(F.lit(1)).alias("users"))
-    total = user_mart.agg(F.count(F.lit(1))).scalar()
+    # The window holds one row per segment.
+    total = F.sum("users").over(Window.partitionBy())
     order = [F.col("users").desc(), F.col("segment").asc_nulls_last()]
     return _numbered(counts.withColumn("share", F.col("users") / total), order)
 

@@ -144,7 +144,7 @@ def product_mart_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def department_mart_job(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.department_mart(department_summary_job(spark, folder))
+    return marts.department_mart(materialized(department_summary_job(spark, folder)))
 
 
 def aisle_mart_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +160,7 @@ def user_mart_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def department_global_rank_job(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.department_global_rank(department_summary_job(spark, folder))
+    return marts.department_global_rank(materialized(department_summary_job(spark, folder)))
 
 
 # --- reports ---------------------------------------------------------------------------
@@ -198,16 +198,21 @@ def top_aisles_job(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
     return reports.top_aisles(aisle_mart_job(spark, folder), k)
 
 
+def _segmented_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The user mart without its ranks, for reports that show none."""
+    return marts.user_segments(user_behaviour_job(spark, folder))
+
+
 def user_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.user_kpis(user_mart_job(spark, folder))
+    return reports.user_kpis(_segmented_users(spark, folder))
 
 
 def segment_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.segment_counts(user_mart_job(spark, folder))
+    return reports.segment_counts(_segmented_users(spark, folder))
 
 
 def user_sample_job(spark: SparkSession, folder: str, n: int = 5000, seed: int = 42) -> DataFrame:
-    return reports.user_sample(user_mart_job(spark, folder), n, seed)
+    return reports.user_sample(_segmented_users(spark, folder), n, seed)
 
 
 # --- checks ----------------------------------------------------------------------------
@@ -241,7 +246,7 @@ def check_orders_positive_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_segment_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_segment_coverage(user_mart_job(spark, folder))
+    return quality.check_segment_coverage(_segmented_users(spark, folder))
 
 
 def aisle_department_spread_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,13 +254,6 @@ def aisle_department_spread_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality.aisle_department_spread(_fact(spark, folder))
 
 
-def quality_rule_suite_job(spark: SparkSession, folder: str) -> DataFrame:
-    """All rules over the gold tables and the marts, built in one plan."""
-    g = {name: materialized(df) for name, df in _gold(spark, folder).tables().items()}
-    m = {name: materialized(df) for name, df in layers.mart_layer(g).tables().items()}
-    return quality.run_rules({**g, **m})
-
-
 # --- loads and changes -------------------------------------------------------------------
 
 def load_audit_job(spark: SparkSession, folder: str) -> DataFrame:

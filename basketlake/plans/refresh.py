@@ -153,6 +153,14 @@ def fresh_gold(spark: SparkSession, folder: str, wh: Warehouse) -> dict[str, Dat
     return gold_layer(run, fact)
 
 
+def quality_rule_suite(spark: SparkSession, folder: str, wh: Warehouse | None = None
+                       ) -> DataFrame:
+    """Write gold and marts from a fact built once, and evaluate all rules on them."""
+    wh = wh or warehouse_for(spark, folder)
+    gold = fresh_gold(spark, folder, wh)
+    return quality.run_rules({**gold, **mart_layer(_Run(wh, None, None), gold)})
+
+
 def gold_tables_write(spark: SparkSession, folder: str, wh: Warehouse | None = None
                       ) -> DataFrame:
     """Write the five gold tables from a freshly built fact and report rows per partition."""
@@ -280,9 +288,9 @@ def refresh_history(spark: SparkSession, folder: str, runs: int = 2) -> DataFram
 
 
 def refresh_runs(wh: Warehouse) -> DataFrame:
-    """One row per refresh that committed a table, read from the tables' commit records.
+    """One row per run that committed a table, read from the tables' commit records.
 
-    A run that stopped has no end; a restart is a run of its own.  ``failed_rules`` is NULL
+    A run that stopped, or built some layers only, has no end; a restart is a run of its own.  ``failed_rules`` is NULL
     if the rules did not run.
     """
     commits = wh.all_commits().where(F.col("attempt_id").isNotNull())

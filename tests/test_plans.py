@@ -26,7 +26,7 @@ def test_catalogue_joins_broadcast(spark, folder):
 
 @pytest.mark.parametrize("job", [
     bj.order_line_fact_job, bj.user_mart_job, bj.product_mart_job, bj.time_mart_job,
-    bj.quality_rule_suite_job, bj.top_products_job, mj.monitoring_dashboard_job])
+    bj.top_products_job, mj.monitoring_dashboard_job])
 def test_no_python_in_plans(spark, folder, job):
     plan = _plan(job(spark, folder))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
