@@ -83,6 +83,8 @@ def apply_delta(wh: Warehouse, delta: dict[str, DataFrame]) -> None:
     first = not wh.exists(FACT)
 
     def append(name: str) -> DataFrame:
+        if not first and delta[name].isEmpty():
+            return delta[name]
         rows = dedupe.dedupe_table(delta[name], name)
         return wh.read(_base(name), wh.write(rows, _base(name), appended=True))
 
