@@ -1,18 +1,22 @@
 """Near-duplicate vectors by a search graph over overlapping shards.
 
 Equal vectors collapse first.  Each other vector goes to the shards of its nearest
-centroids, so close vectors share a shard.  A shard links every vector to near ones, pruned
-so that no neighbour is much closer to another neighbour than to the vector itself.  The
-neighbour lists of a vector from all its shards are united.  Every vector is then searched
-for: greedily from the shard's medoid and from its own node, and on through the graph as
-long as there are vectors close enough to lead to further links.  Each link is verified in
-double precision.
+centroids.  No two centroids are close to each other, so a group of near copies stays in
+one shard, however large it is.  A shard links every vector to near ones, pruned so that no
+neighbour is much closer to another neighbour than to the vector itself.  The neighbour
+lists of a vector from all its shards are united.  Every vector is then searched for:
+greedily from the shard's medoid and from its own node, and on through the graph as long as
+there are vectors close enough to lead to further links.  Each link is verified in double
+precision.  A large shard is cut into blocks instead, and each pair of blocks is compared
+directly in a task of its own.
 
 Only vectors with equal labels are compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +31,9 @@ SHARD_VECTORS = 600
 MAX_CENTROIDS = 8_192
 #: Shards that a vector belongs to.
 OVERLAP = 2
+#: Shards with more vectors are compared in blocks of at most about so many.
+LARGE_SHARD = OVERLAP * SHARD_VECTORS
+BLOCK = 8_192
 NEIGHBOURS = 24
 #: A neighbour is dropped if another one is this much closer to it than the vector is.
 SLACK = 1.2
@@ -34,6 +41,10 @@ SLACK = 1.2
 #: expands all.
 BEAM = 16
 RANGE_COSINE = 0.85
+#: Cosines that one step of a direct comparison holds.
+STEP_COSINES = 1_000_000
+MEMBERS = "node bigint, label bigint, width int, copies bigint, unit array<double>"
+FOUND = "node bigint, links bigint, tied_to bigint"
 
 
 def comparable(vectors: DataFrame) -> DataFrame:
@@ -65,17 +76,37 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def sharded(nodes: DataFrame) -> DataFrame:
-    """``nodes`` once for each of its shards, with ``shard`` and all its ``shards``.
+def apart(units: np.ndarray) -> np.ndarray:
+    """Places of vectors of which no two are within ``RANGE_COSINE``, first ones first."""
+    left, kept = np.ones(len(units), bool), []
+    while left.any():
+        kept.append(int(left.argmax()))
+        left &= units @ units[kept[-1]] < RANGE_COSINE
+        left[kept[-1]] = False
+    return np.array(kept)
+
+
+def centroids_of(nodes: DataFrame) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
+    """Shard numbers and centroids for each label and width.
 
-    Centroids are the vectors with the smallest hashed ids of all; a label without any has
-    one shard.
+    They are the vectors with the smallest hashed ids of all, without those close to others.
     """
-    count = nodes.count()
     picked = nodes.orderBy(F.xxhash64("node")).limit(
-        min(MAX_CENTROIDS, count // SHARD_VECTORS + 1)).toPandas()
-    centroids = {key: (own.index.to_numpy(), np.stack(own["unit"]))
-                 for key, own in picked.groupby(["label", "width"])}
+        min(MAX_CENTROIDS, nodes.count() // SHARD_VECTORS + 1)).toPandas()
+    found = {}
+    for key, own in picked.groupby(["label", "width"]):
+        units = np.stack(own["unit"])
+        kept = apart(units)
+        found[key] = own.index.to_numpy()[kept], units[kept]
+    return found
+
+
+def sharded(nodes: DataFrame, centroids: dict, overlap: int = OVERLAP) -> DataFrame:
+    """``nodes`` once for each of its shards, with ``shard`` and all its ``shards``.
+
+    A label with no more than ``overlap`` centroids has one shard.
+    """
+    centroids = {key: own for key, own in centroids.items() if len(own[0]) > overlap}
     shared = nodes.sparkSession.sparkContext.broadcast(centroids)
 
     def run(batches):
@@ -91,15 +122,14 @@ def sharded(nodes: DataFrame) -> DataFrame:
                 shards, middles = shared.value[label, width]
                 units = _matrix(pa.chunked_array([batch.column(4).take(pa.array(rows))]))
                 for start in range(0, len(rows), 1024):
-                    near = np.argsort(-(units[start:start + 1024] @ middles.T), axis=1)[:, :OVERLAP]
+                    near = np.argsort(-(units[start:start + 1024] @ middles.T), axis=1)[:, :overlap]
                     for i, own in zip(rows[start:start + 1024], shards[near]):
                         found[i] = sorted(own.tolist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))],
                                              [*batch.schema.names, "shards"])
 
-    schema = "node bigint, label bigint, width int, copies bigint, unit array<double>"
     rows = nodes.withColumn("label", F.col("label").cast("bigint")).mapInArrow(
-        run, f"{schema}, shards array<bigint>")
+        run, f"{MEMBERS}, shards array<bigint>")
     return rows.withColumn("shard", F.explode("shards"))
 
 
@@ -172,23 +202,39 @@ def graph(members: DataFrame) -> DataFrame:
 
     rows = members.select("label", "width", "shard", "node", "unit").groupBy(
         "label", "width", "shard").applyInArrow(build, "node bigint, neighbours array<bigint>")
-    # A node has at most OVERLAP lists of at most NEIGHBOURS entries.
+    # A node has one list of at most NEIGHBOURS entries from each of its shards.
     return rows.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list(
         "neighbours"))).alias("neighbours"))
 
 
-def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """Links and groups of all vectors.
+def tied(nodes: np.ndarray, copies: np.ndarray, shards: np.ndarray, here: int,
+         pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """Links of each node, and ties that connect the linked ones, from pairs of places.
 
-    ``n_links`` counts the other vectors linked directly, copies included; ``component_id``
-    is the smallest ``vec_id`` reachable over links, and ``kept`` marks the vector that has
-    it.  Vectors that cannot be compared (see :func:`distinct_vectors`) have no links.
-    Other columns are not kept.
+    A pair counts in the first shard that both share.  ``shards`` has a row for each node.
     """
-    nodes = stored(distinct_vectors(vectors), "vectors")
-    members = stored(sharded(nodes.drop("embedding")), "shards")
-    linked = members.join(graph(members), "node")
-
+    count, stars = np.zeros(len(nodes), np.int64), [(nodes[:0], nodes[:0])]
+    for a, b in pairs:
+        earlier = np.zeros(len(a), bool)
+        for own in shards.T:
+            for other in shards.T:
+                earlier |= (own[a] == other[b]) & (own[a] < here)
+        a, b = a[~earlier], b[~earlier]
+        count += (np.bincount(a, copies[b], len(nodes))
+                  + np.bincount(b, copies[a], len(nodes))).astype(np.int64)
+        if len(a):
+            stars.append(local_stars(nodes[a], nodes[b]))
+    low, high = (np.concatenate(x) for x in zip(*stars))
+    if len(stars) > 2:
+        low, high = local_stars(low, high)
+    some = count > 0
+    return pa.table({"node": np.concatenate([nodes[some], high]),
+                     "links": np.concatenate([count[some], 0 * high]),
+                     "tied_to": np.concatenate([nodes[some], low])})
+
+
+def searched_links(members: DataFrame, min_cosine: float) -> DataFrame:
+    """Links within shards, found by searching their graphs."""
     def links(shard: pa.Table) -> pa.Table:
         nodes, units = shard["node"].to_numpy(), _matrix(shard["unit"])
         order = np.argsort(nodes)
@@ -203,24 +249,62 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
         found = search(units, table, min_cosine)
         a = np.repeat(np.arange(len(nodes)), [len(x) for x in found])
         b = np.concatenate([np.empty(0, int), *found])
-        # A link found in either direction counts in both, in the first shard that both share.
+        # A link found in either direction counts in both.
         pairs = np.unique(np.minimum(a, b) * len(nodes) + np.maximum(a, b))
-        a, b = pairs // len(nodes), pairs % len(nodes)
-        shards, here = shard["shards"].to_pylist(), shard["shard"][0].as_py()
-        first = np.array([min(set(shards[i]) & set(shards[j])) == here
-                          for i, j in zip(a.tolist(), b.tolist())], bool)
-        a, b = a[first], b[first]
-        copies = shard["copies"].to_numpy()
-        count = np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))
-        low, high = local_stars(nodes[a], nodes[b])
-        some = count > 0
-        return pa.table({
-            "node": np.concatenate([nodes[some], high]),
-            "links": np.concatenate([count[some].astype(np.int64), 0 * high]),
-            "tied_to": pa.array(np.concatenate([nodes[some], low]))})
-
-    found = stored(linked.groupBy("label", "width", "shard").applyInArrow(
-        links, "node bigint, links bigint, tied_to bigint"), "vector-links")
+        return tied(nodes, shard["copies"].to_numpy(), _matrix(shard["shards"]),
+                    shard["shard"][0].as_py(), [(pairs // len(nodes), pairs % len(nodes))])
+
+    return members.join(graph(members), "node").groupBy("label", "width", "shard").applyInArrow(
+        links, FOUND)
+
+
+def compared_links(members: DataFrame, min_cosine: float) -> DataFrame:
+    """All links within shards of known ``size``, from comparing each pair of blocks."""
+    def links(pair: pa.Table) -> pa.Table:
+        pair = pair.sort_by("block")
+        units, blocks = _matrix(pair["unit"]), pair["block"].to_numpy()
+        low, high = pair["low"][0].as_py(), pair["high"][0].as_py()
+        end, first = np.searchsorted(blocks, low, "right"), np.searchsorted(blocks, high)
+
+        def near() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            step = max(1, STEP_COSINES // len(units))
+            for start in range(0, end, step):
+                a, b = np.nonzero(units[start:min(start + step, end)] @ units[first:].T >= min_cosine)
+                a, b = a + start, b + first
+                yield a[a < b], b[a < b]
+
+        return tied(pair["node"].to_numpy(), pair["copies"].to_numpy(), _matrix(pair["shards"]),
+                    pair["shard"][0].as_py(), near())
+
+    blocks = F.ceil(F.col("size") / BLOCK)
+    rows = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+    return rows.withColumn("low", F.least("block", "other")).withColumn(
+        "high", F.greatest("block", "other")).groupBy(
+        "label", "width", "shard", "low", "high").applyInArrow(links, FOUND)
+
+
+def linked_nodes(nodes: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """``node``, its ``links`` and a node it is ``tied_to``."""
+    key = ["label", "width", "shard"]
+    members = stored(sharded(nodes, centroids_of(nodes)), "shards")
+    sizes = members.groupBy(*key).agg(F.count("*").alias("size"))
+    sized = members.join(F.broadcast(sizes), key)
+    small, large = sized.where(F.col("size") <= LARGE_SHARD), sized.where(F.col("size") > LARGE_SHARD)
+    return stored(searched_links(small, min_cosine).unionByName(
+        compared_links(large, min_cosine)), "vector-links")
+
+
+def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """Links and groups of all vectors.
+
+    ``n_links`` counts the other vectors linked directly, copies included; ``component_id``
+    is the smallest ``vec_id`` reachable over links, and ``kept`` marks the vector that has
+    it.  Vectors that cannot be compared (see :func:`distinct_vectors`) have no links.
+    Other columns are not kept.
+    """
+    nodes = stored(distinct_vectors(vectors), "vectors")
+    found = linked_nodes(nodes.drop("embedding"), min_cosine)
     groups = components(found.where("node <> tied_to").select("node", "tied_to"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     each = nodes.select("node", "copies", "label", "embedding").join(counts, "node", "left").join(

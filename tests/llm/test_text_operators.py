@@ -220,6 +220,31 @@ def test_vector_links_reach_the_recall_of_brute_force(spark):
     assert sum(links.values()) >= 0.9 * wanted.sum()
 
 
+def test_links_of_a_large_group_of_near_copies_are_found(spark):
+    rng = np.random.default_rng(6)
+    units = np.concatenate([rng.normal(size=64) + rng.normal(0, 0.2, (6000, 64)),
+                            rng.normal(size=(3000, 64))])
+    rows = [(i, x.tolist(), 1) for i, x in enumerate(units)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    found = vector_graph.near_duplicates(vectors).collect()
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    wanted = sum(int((units[i:i + 500] @ units.T >= 0.93).sum()) for i in range(0, 9000, 500)) - 9000
+    assert wanted > 30_000_000 and 0.99 * wanted <= sum(r["n_links"] for r in found) <= wanted
+    assert sum(r["kept"] for r in found) == 3001
+
+
+def test_blocks_of_a_shard_are_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "BLOCK", 100)
+    monkeypatch.setattr(vector_graph, "LARGE_SHARD", 50)
+    rng = np.random.default_rng(7)
+    units = np.repeat(rng.normal(size=(50, 16)), 10, axis=0) + rng.normal(0, 0.01, (500, 16))
+    vectors = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(units)],
+                                    "vec_id bigint, embedding array<double>, label int")
+    found = vector_graph.near_duplicates(vectors).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {
+        i: (9, i // 10 * 10) for i in range(500)}
+
+
 @pytest.mark.parametrize("apply", [
     lambda d: byte_bpe.encode(d, RANKS), lambda d: packing.pack(d, WORDS), simhash.near_duplicates,
     fingerprints.edited_fingerprints, lm_scores.score_all, licenses.scan_licenses,
