@@ -10,6 +10,9 @@ there are vectors close enough to lead to further links.  Each link is verified
 precision.  A large shard is cut into blocks instead, and each pair of blocks is compared
 directly in a task of its own.
 
+An audit then compares some of the vectors with all others.  If too many of their links
+were missed, the vectors go to more shards, in the end all to one.
+
 Only vectors with equal labels are compared.
 """
 
@@ -29,8 +32,9 @@ MIN_COSINE = 0.93
 #: Vectors per centroid, and the most centroids; the centroids go to every task.
 SHARD_VECTORS = 600
 MAX_CENTROIDS = 8_192
-#: Shards that a vector belongs to.
+#: Shards that a vector belongs to at first, and how many times more it gets if links are missed.
 OVERLAP = 2
+WIDER = 4
 #: Shards with more vectors are compared in blocks of at most about so many.
 LARGE_SHARD = OVERLAP * SHARD_VECTORS
 BLOCK = 8_192
@@ -41,6 +45,9 @@ SLACK = 1.2
 #: expands all.
 BEAM = 16
 RANGE_COSINE = 0.85
+#: Vectors whose links are counted by comparison with all others, and the share to be found.
+AUDITED = 2_048
+MIN_RECALL = 0.9
 #: Cosines that one step of a direct comparison holds.
 STEP_COSINES = 1_000_000
 MEMBERS = "node bigint, label bigint, width int, copies bigint, unit array<double>"
@@ -284,15 +291,54 @@ def compared_links(members: DataFrame, min_cosine: float) -> DataFrame:
         "label", "width", "shard", "low", "high").applyInArrow(links, FOUND)
 
 
+def recall(nodes: DataFrame, counts: DataFrame, min_cosine: float, audited: int = AUDITED) -> float:
+    """The share of links found, by comparing ``audited`` vectors with all of their label.
+
+    ``counts`` has the ``links`` found for each ``node``.
+    """
+    # Another hash than that of the centroids, whose own links are the easiest to find.
+    picked = nodes.orderBy(F.xxhash64("node", F.lit("audit"))).limit(audited).select(
+        "node", "label", "width", "copies", "unit").toPandas()
+    queries = {key: np.stack(own["unit"]) for key, own in picked.groupby(["label", "width"])}
+    shared = nodes.sparkSession.sparkContext.broadcast(queries)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            labels, widths, copies = (batch.column(i).to_numpy() for i in (1, 2, 3))
+            for (label, width), own in shared.value.items():
+                rows = np.flatnonzero((labels == label) & (widths == width))
+                for start in range(0, len(rows), 1024):
+                    some = rows[start:start + 1024]
+                    units = _matrix(pa.chunked_array([batch.column(4).take(pa.array(some))]))
+                    total += int(((units @ own.T >= min_cosine).sum(axis=1) * copies[some]).sum())
+        yield pa.RecordBatch.from_arrays([pa.array([total])], ["links"])
+
+    rows = nodes.select("node", F.col("label").cast("bigint"), "width", "copies", "unit")
+    there = sum(row[0] for row in rows.mapInArrow(run, "links bigint").collect())
+    there -= int(picked["copies"].sum())
+    ids = nodes.sparkSession.createDataFrame([(int(x),) for x in picked["node"]], "node bigint")
+    found = counts.join(F.broadcast(ids), "node").agg(F.sum("links")).first()[0] or 0
+    return found / there if there > 0 else 1.0
+
+
 def linked_nodes(nodes: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """``node``, its ``links`` and a node it is ``tied_to``."""
+    """``node``, its ``links`` and a node it is ``tied_to``, searched until the audit passes."""
+    centroids, overlap = centroids_of(nodes), OVERLAP
+    most = max((len(own[0]) for own in centroids.values()), default=0)
     key = ["label", "width", "shard"]
-    members = stored(sharded(nodes, centroids_of(nodes)), "shards")
-    sizes = members.groupBy(*key).agg(F.count("*").alias("size"))
-    sized = members.join(F.broadcast(sizes), key)
-    small, large = sized.where(F.col("size") <= LARGE_SHARD), sized.where(F.col("size") > LARGE_SHARD)
-    return stored(searched_links(small, min_cosine).unionByName(
-        compared_links(large, min_cosine)), "vector-links")
+    while True:
+        members = stored(sharded(nodes, centroids, overlap), "shards")
+        sizes = members.groupBy(*key).agg(F.count("*").alias("size"))
+        sized = members.join(F.broadcast(sizes), key)
+        small = sized.where(F.col("size") <= LARGE_SHARD)
+        large = sized.where(F.col("size") > LARGE_SHARD)
+        found = stored(searched_links(small, min_cosine).unionByName(
+            compared_links(large, min_cosine)), "vector-links")
+        # With one shard for each label there is nothing wider.
+        if overlap >= most or recall(nodes, found, min_cosine) >= MIN_RECALL:
+            return found
+        overlap *= WIDER
 
 
 def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:

@@ -245,6 +245,21 @@ def test_blocks_of_a_shard_are_all_compared(spark, monkeypatch):
         i: (9, i // 10 * 10) for i in range(500)}
 
 
+def test_audit_measures_recall_and_widens_the_search(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    units = np.repeat(rng.normal(size=(700, 16)), 2, axis=0) + rng.normal(0, 0.2, (1400, 16))
+    nodes = vector_graph.distinct_vectors(spark.createDataFrame(
+        [(i, x.tolist(), 1) for i, x in enumerate(units)],
+        "vec_id bigint, embedding array<double>, label int")).drop("embedding").cache()
+    # With one shard for each vector and many centroids, pairs are often parted.
+    monkeypatch.setattr(vector_graph, "OVERLAP", 1)
+    monkeypatch.setattr(vector_graph, "SHARD_VECTORS", 4)
+    centroids = vector_graph.centroids_of(nodes)
+    narrow = vector_graph.searched_links(vector_graph.sharded(nodes, centroids, 1), 0.93)
+    assert vector_graph.recall(nodes, narrow, 0.93) < 0.9
+    assert vector_graph.recall(nodes, vector_graph.linked_nodes(nodes), 0.93) >= 0.9
+
+
 @pytest.mark.parametrize("apply", [
     lambda d: byte_bpe.encode(d, RANKS), lambda d: packing.pack(d, WORDS), simhash.near_duplicates,
     fingerprints.edited_fingerprints, lm_scores.score_all, licenses.scan_licenses,
