@@ -2,14 +2,16 @@
 
 The model predicts a token's class from the classes of the tokens before it.  The most
 frequent tokens are classes of their own; others share a class by their last two bytes.
-Each context position scales the vectors of its token, their sum is compared with a vector
-per class, and a softmax over all classes normalises.  Within a shared class, a token is
-as likely as its count in the corpus says, with one more for a token never seen, so the
-probabilities of all tokens sum to one.
-
-The vectors are trained in numpy by noise-contrastive estimation on a bounded sample of
-documents.  The counts cover every training document.  A bounded table of the most
-frequent tokens goes to all tasks; the counts of the others are joined.
+Each context position scales the vectors of its token, and their sum is compared with a
+vector per group of classes and then with one per class of the group.  A softmax over the
+groups and one within the group normalise.  Within a shared class, a token is as likely as
+its count in the corpus says, with one more for a token never seen, so the probabilities of
+all tokens sum to one.
+
+Vectors and counts cover every training document.  Each task trains the vectors on its own
+documents from the same start; their average, weighted by how often a task met each class,
+is the model.  A bounded table of the most frequent tokens goes to all tasks; the counts of
+the others are joined.
 """
 
 from __future__ import annotations
@@ -27,18 +29,22 @@ from pyspark.sql import functions as F
 
 from basketlake.llm.batches import documents, stored, text_steps
 
-OWN_CLASS = 224
+OWN_CLASS = 4_064
 SHARED_CLASSES = 32
 CLASSES = OWN_CLASS + SHARED_CLASSES
+#: Classes of a group, which are neighbours by frequency.
+GROUP = 64
+GROUPS = CLASSES // GROUP
 CONTEXT = 4
 WIDTH = 16
 #: Frequent tokens whose counts go to every task.
 KNOWN_TOKENS = 130_000
-#: Training documents that the vectors are fitted on: those with the smallest hashed ids.
-SAMPLE_DOCS = 2_500
-NOISE = 64
-BATCH = 4_096
-EPOCHS = 3
+BATCH = 8_192
+#: Each text is trained on once, or more often while the corpus has fewer tokens than this.
+LEAST_TOKENS = 3_000_000
+MOST_EPOCHS = 5
+#: Parts of the model that are averaged in tasks of their own.
+SLICES = 16
 #: Different tokens that a task counts before it passes the counts on.
 COUNTED_TOKENS = 150_000
 #: The token after a text's last word.  It holds white space, so no word is equal to it.
@@ -83,68 +89,125 @@ def token_counts(docs: DataFrame) -> DataFrame:
     return counts.groupBy("token").agg(F.sum("n").alias("n")).withColumn("shared", last)
 
 
+def softmax(logits: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log probability of each row's ``own`` column, and its slope for all columns."""
+    rows = np.arange(len(own))
+    logits -= logits.max(axis=1, keepdims=True)
+    picked = logits[rows, own]
+    np.exp(logits, out=logits)
+    total = logits.sum(axis=1, keepdims=True)
+    logits /= -total
+    logits[rows, own] += 1
+    return picked - np.log(total[:, 0]), logits
+
+
+def by_group(classes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """For each group among ``classes``, its range of classes and the places that have it."""
+    groups = classes // GROUP
+    order = np.argsort(groups, kind="stable")
+    ends = np.searchsorted(groups[order], np.arange(GROUPS + 1))
+    for g in np.flatnonzero(np.diff(ends)).tolist():
+        yield slice(g * GROUP, (g + 1) * GROUP), order[ends[g]:ends[g + 1]]
+
+
 @dataclass
 class Model:
-    """Vectors of context classes, scales of context positions, and vectors of classes."""
+    """Vectors of context classes, scales of context positions, and vectors of groups and classes."""
 
     context: np.ndarray
     scales: np.ndarray
+    heads: np.ndarray
+    head_bias: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
+    def weights(self) -> list[np.ndarray]:
+        return [self.context, self.scales, self.heads, self.head_bias, self.output, self.bias]
+
     def log_chances(self, classes: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Normalised log10 probability of the classes at places ``at``, given those before."""
         found = np.empty(len(at))
         tables = self.context * self.scales[:, None]
         for start in range(0, len(at), BATCH):
             here = at[start:start + BATCH]
+            own = classes[here]
             hidden = sum(tables[i][classes[here - i - 1]] for i in range(CONTEXT))
-            logits = hidden @ self.output.T + self.bias
-            own = logits[np.arange(len(here)), classes[here]]
-            top = logits.max(axis=1, keepdims=True)
-            found[start:start + BATCH] = own - top[:, 0] - np.log(np.exp(logits - top).sum(axis=1))
+            chances = softmax(hidden @ self.heads.T + self.head_bias, own // GROUP)[0]
+            for group, rows in by_group(own):
+                chances[rows] += softmax(hidden[rows] @ self.output[group].T + self.bias[group],
+                                         own[rows] - group.start)[0]
+            found[start:start + BATCH] = chances
         return found / math.log(10)
 
 
-def train(classes: np.ndarray, at: np.ndarray, share: np.ndarray, epochs: int = EPOCHS) -> Model:
-    """Noise-contrastive estimation: tell tokens from ``NOISE`` draws by their ``share``."""
+def untrained(share: np.ndarray) -> Model:
+    """A model that gives each class about its ``share``, whatever the context."""
     rng = np.random.default_rng(0)
-    model = Model(rng.normal(0, 0.1, (CLASSES + 1, WIDTH)).astype(np.float32),
-                  np.ones((CONTEXT, WIDTH), np.float32),
-                  rng.normal(0, 0.1, (CLASSES, WIDTH)).astype(np.float32),
-                  np.log(share).astype(np.float32))
-    weights = [model.context, model.scales, model.output, model.bias]
-    squares = [np.full_like(x, 1e-4) for x in weights]
-    handicap = np.log(NOISE * share).astype(np.float32)
-
-    def summed(rows: np.ndarray, by: np.ndarray, n: int) -> np.ndarray:
-        return np.stack([np.bincount(by, column, n) for column in rows.T], axis=1)
-
-    for _ in range(epochs):
-        order = rng.permutation(at)
-        for start in range(0, len(order), BATCH):
-            here = order[start:start + BATCH]
-            before = [classes[here - i - 1] for i in range(CONTEXT)]
-            vectors = [model.context[x] for x in before]
-            hidden = sum(v * s for v, s in zip(vectors, model.scales))
-            own, noise = classes[here], rng.choice(CLASSES, NOISE, p=share)
-            real = (hidden * model.output[own]).sum(axis=1) + (model.bias - handicap)[own]
-            fake = hidden @ model.output[noise].T + (model.bias - handicap)[noise]
-            # How far each guess is from the truth, which is also the slope of the loss.
-            real, fake = 1 / (1 + np.exp(real)), -1 / (1 + np.exp(-fake))
-            back = real[:, None] * model.output[own] + fake @ model.output[noise]
-            slopes = [
-                sum(summed(back * s, x, CLASSES + 1) for s, x in zip(model.scales, before)),
-                np.stack([(back * v).sum(axis=0) for v in vectors]),
-                summed(hidden * real[:, None], own, CLASSES)
-                + summed(fake.T @ hidden, noise, CLASSES),
-                np.bincount(own, real, CLASSES) + np.bincount(noise, fake.sum(axis=0), CLASSES),
-            ]
-            for weight, square, slope in zip(weights, squares, slopes):
-                slope = slope / len(here)
-                square += slope ** 2
-                weight += 0.1 * slope / np.sqrt(square)
-    return model
+
+    def vectors(n: int) -> np.ndarray:
+        return rng.normal(0, 0.1, (n, WIDTH)).astype(np.float32)
+
+    return Model(vectors(CLASSES + 1), np.ones((CONTEXT, WIDTH), np.float32), vectors(GROUPS),
+                 np.log(share.reshape(GROUPS, GROUP).sum(axis=1)).astype(np.float32),
+                 vectors(CLASSES), np.log(share).astype(np.float32))
+
+
+class Trainer:
+    """Raises the likelihood of texts by steps along its slope, smaller ones as slopes add up."""
+
+    def __init__(self, start: Model):
+        self.model = Model(*(x.copy() for x in start.weights()))
+        self.squares = [np.ones_like(x) for x in start.weights()]
+        self.seen = np.zeros(CLASSES + 1)
+        self.rng = np.random.default_rng(0)
+
+    def train(self, classes: np.ndarray, at: np.ndarray, epochs: int = 1) -> None:
+        """Learn to predict the classes at places ``at`` from those before."""
+        self.seen += np.bincount(classes, minlength=CLASSES + 1)
+        for _ in range(epochs):
+            order = self.rng.permutation(at)
+            for start in range(0, len(order), BATCH):
+                self.step(classes, order[start:start + BATCH])
+
+    def step(self, classes: np.ndarray, here: np.ndarray) -> None:
+        model, own = self.model, classes[here]
+        before = [classes[here - i - 1] for i in range(CONTEXT)]
+        vectors = [model.context[x] for x in before]
+        hidden = sum(v * s for v, s in zip(vectors, model.scales))
+        slope = softmax(hidden @ model.heads.T + model.head_bias, own // GROUP)[1]
+        back, heads, head_bias = slope @ model.heads, slope.T @ hidden, slope.sum(axis=0)
+        output, bias = np.zeros_like(model.output), np.zeros_like(model.bias)
+        for group, rows in by_group(own):
+            inside = hidden[rows]
+            slope = softmax(inside @ model.output[group].T + model.bias[group],
+                            own[rows] - group.start)[1]
+            back[rows] += slope @ model.output[group]
+            output[group], bias[group] = slope.T @ inside, slope.sum(axis=0)
+        places = np.concatenate(before)
+        parts = np.concatenate([back * s for s in model.scales])
+        context = np.stack([np.bincount(places, x, CLASSES + 1) for x in parts.T], axis=1)
+        scales = np.stack([(back * v).sum(axis=0) for v in vectors])
+        for weight, square, slope in zip(model.weights(), self.squares,
+                                         (context, scales, heads, head_bias, output, bias)):
+            square += slope ** 2
+            weight += 0.1 * slope / np.sqrt(square)
+
+    def weighed(self) -> np.ndarray:
+        """All weights times how often their class was met, after those numbers themselves."""
+        total = self.seen[:CLASSES].sum()
+        by = [self.seen[:, None], total, total, total, self.seen[:CLASSES, None], self.seen[:CLASSES]]
+        by = [np.broadcast_to(n, x.shape).ravel() for n, x in zip(by, self.model.weights())]
+        flat = [x.ravel() for x in self.model.weights()]
+        return np.stack([np.concatenate(by), np.concatenate(by) * np.concatenate(flat)])
+
+
+def averaged(start: Model, sums: np.ndarray) -> Model:
+    """The average of trained models from the sum of their :meth:`Trainer.weighed`."""
+    flat = np.concatenate([x.ravel() for x in start.weights()])
+    met = sums[0] > 0
+    flat[met] = sums[1][met] / sums[0][met]
+    ends = np.cumsum([x.size for x in start.weights()])[:-1]
+    return Model(*(x.reshape(old.shape) for x, old in zip(np.split(flat, ends), start.weights())))
 
 
 @dataclass
@@ -206,8 +269,7 @@ class Scorer:
         return sizes, np.add.reduceat(known, starts, dtype=int), base, np.add.reduceat(model, starts), own
 
 
-def learn(docs: DataFrame, counts: DataFrame, known_tokens: int = KNOWN_TOKENS,
-          sample_docs: int = SAMPLE_DOCS) -> Scorer:
+def learn(docs: DataFrame, counts: DataFrame, known_tokens: int = KNOWN_TOKENS) -> Scorer:
     """Totals, frequent tokens and the trained model, from training documents."""
     top = counts.orderBy(F.desc("n"), "token").limit(known_tokens).toArrow()
     tokens, n = top["token"].to_pylist(), top["n"].to_numpy()
@@ -218,23 +280,35 @@ def learn(docs: DataFrame, counts: DataFrame, known_tokens: int = KNOWN_TOKENS,
         total, distinct = total + row[1], distinct + row[2]
     for token, count in zip(tokens[:OWN_CLASS], n.tolist()):
         mass[shared_class(token)] -= count + 1
-    scorer = Scorer(tokens, n, total, distinct, mass)
+    share = mass - 1
+    share[:min(OWN_CLASS, len(n))] = n[:OWN_CLASS]
+    start = untrained((share + 1) / (share + 1).sum())
+    scorer = Scorer(tokens, n, total, distinct, mass, start)
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
+    epochs = min(MOST_EPOCHS, max(1, LEAST_TOKENS // max(1, total)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer = None
         for _, texts in text_steps(batches):
-            classes = shared.value.classes(texts)[0]
-            yield pa.RecordBatch.from_arrays([pa.array([classes.astype("<i2").tobytes()])],
-                                             ["classes"])
-
-    ids = docs.select(F.col("doc_id").alias("id")).orderBy(F.xxhash64("id")).limit(sample_docs)
-    rows = docs.join(F.broadcast(ids), docs["doc_id"] == ids["id"]).select("doc_id", "text")
-    parts = rows.mapInArrow(run, "classes binary").toArrow()["classes"].to_pylist()
-    classes = np.concatenate([np.zeros(0, int), *(np.frombuffer(x, "<i2").astype(int) for x in parts)])
-    share = mass - 1
-    share[:min(OWN_CLASS, len(n))] = n[:OWN_CLASS]
-    share = (share + 1) / (share + 1).sum()
-    scorer.model = train(classes, np.flatnonzero(classes < CLASSES), share)
+            trainer = trainer or Trainer(shared.value.model)
+            classes, _, at, *_ = shared.value.classes(texts)
+            trainer.train(classes, at, epochs)
+        if trainer:
+            parts = np.array_split(trainer.weighed(), SLICES, axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(SLICES), pa.int32()), pa.array([x.tobytes() for x in parts])],
+                ["slice", "sums"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer()) for x in parts["sums"])
+        return pa.table({"slice": parts["slice"][:1], "sums": [total.tobytes()]})
+
+    schema = "slice int, sums binary"
+    sums = docs.select("doc_id", "text").mapInArrow(run, schema).groupBy("slice").applyInArrow(
+        add, schema).collect()
+    if sums:
+        scorer.model = averaged(start, np.concatenate(
+            [np.frombuffer(row["sums"]).reshape(2, -1) for row in sorted(sums)], axis=1))
     return scorer
 
 

@@ -146,7 +146,9 @@ def test_model_probabilities_sum_to_one(docs, texts):
     assert len(found) == len(texts) and all(math.isfinite(r["score"]) for r in found.values())
     classes = np.array([lm_scores.CLASSES] * 4 + [0])
     rng = np.random.default_rng(0)
-    model = lm_scores.train(np.tile(classes, 50), np.arange(4, 250, 5), np.full(256, 1 / 256), 1)
+    trainer = lm_scores.Trainer(lm_scores.untrained(np.full(lm_scores.CLASSES, 1 / lm_scores.CLASSES)))
+    trainer.train(np.tile(classes, 50), np.arange(4, 250, 5))
+    model = trainer.model
     chances = []
     for k in range(lm_scores.CLASSES):
         classes[4] = k
@@ -154,6 +156,18 @@ def test_model_probabilities_sum_to_one(docs, texts):
     assert sum(chances) == pytest.approx(1, abs=1e-4) and rng is not None
 
 
+def test_model_learns_contexts_of_less_frequent_words_in_all_documents(spark):
+    # Made-up texts: 600 words, each always followed by the same one.
+    rng, rows = random.Random(9), []
+    for i in range(4000):
+        first = rng.sample(range(600), 20)
+        rows.append((i, " ".join(f"a{k}x b{k}x" for k in first)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    found = lm_scores.score_all(docs).where("held_out").collect()
+    gain = np.mean([(r["score"] - r["base_score"]) / r["n_tokens"] for r in found])
+    assert gain > 0.5
+
+
 def test_languages_are_told_apart_on_held_out_text(spark):
     rng, rows = random.Random(2), []
     for i in range(120):
