@@ -61,6 +61,16 @@ _LOWER = bytes(range(256)).lower()
 _DROPPED = bytes(c for c in range(128) if not chr(c).isalnum())
 
 
+_WORD = re.compile(r"[^\W_]+")
+
+
+def plain_bytes(text: str) -> np.ndarray:
+    """The bytes of a text's words in lower case, as :func:`words_of` has them, joined."""
+    if text.isascii():
+        return np.frombuffer(text.encode().translate(_LOWER, _DROPPED), np.uint8)
+    return np.frombuffer("".join([w.lower() for w in _WORD.findall(text)]).encode(), np.uint8)
+
+
 def gram_hashes(plain: np.ndarray) -> np.ndarray:
     """A hash for each run of ``GRAM`` (12) bytes, built from runs of 1, 2, 4 and 8."""
     if len(plain) < GRAM:
@@ -86,7 +96,7 @@ def winnowed(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 def words_of(text: str) -> list[tuple[str, int, int]]:
     """Lower-case words with their spans."""
-    return [(m[0].lower(), m.start(), m.end()) for m in re.finditer(r"[^\W_]+", text)]
+    return [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(text)]
 
 
 def align(template: list[str], words: list[str], diagonal: int) -> tuple[int, int, int, int]:
@@ -133,8 +143,7 @@ class LicenseIndex:
         self.templates = [(name, [w for w, _, _ in words_of(text)]) for name, text in templates]
         rows = []
         for k, (_, text) in enumerate(templates):
-            plain = np.frombuffer(text.encode().translate(_LOWER, _DROPPED), np.uint8)
-            hashes = gram_hashes(plain)
+            hashes = gram_hashes(plain_bytes(text))
             ends = np.cumsum([len(w.encode()) for w in self.templates[k][1]])
             rows += [(int(hashes[i]), k, int(np.searchsorted(ends, i, "right")))
                      for i in np.flatnonzero(winnowed(hashes, np.arange(len(hashes))))]
@@ -146,8 +155,7 @@ class LicenseIndex:
 
     def scan(self, text: str | None) -> list[Match]:
         """All licences in a text; of matches that overlap, the one with the best score."""
-        data = (text or "").encode()
-        hashes = gram_hashes(np.frombuffer(data.translate(_LOWER, _DROPPED), np.uint8))
+        hashes = gram_hashes(plain_bytes(text or ""))
         met = np.flatnonzero(self.maybe[hashes & np.uint32(0xFFFF)])
         met = met[[int(h) in self.places for h in hashes[met]]] if len(met) else met
         if not len(met) or not len(met := met[winnowed(hashes, met)]):

@@ -204,6 +204,13 @@ def test_licences_are_found_with_their_span():
     assert licenses.LicenseIndex(licenses.TEMPLATES).scan(None) == []
 
 
+def test_licences_are_found_after_curly_quotes_and_dashes():
+    text = "“Été” — ‘x’ • " * 200 + "Released under the MIT License. " + "more words " * 50
+    found = licenses.LicenseIndex(licenses.TEMPLATES).scan(text)
+    assert [(m.license, text[m.start:m.end]) for m in found] == [
+        ("MIT", "Released under the MIT License")]
+
+
 def test_chat_events_fold_and_read_back(spark):
     log = [(1, 0, "a", "start", "user", None), (1, 1, "a", "delta", None, "hi </s>"),
            (1, 2, "b", "start", "assistant", "wrong"), (1, 3, "b", "restart", None, None),
