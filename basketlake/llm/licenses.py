@@ -6,6 +6,7 @@ fingerprints to places in templates.  A document is winnowed alike, so any passa
 ``GRAM + WINDOW - 1`` characters that it shares with a template meets the index.  Each
 meeting is then checked by aligning the template's words with those around it, in a band
 around the diagonal, which gives the share of the template that is there and its span.
+The phrases that tell a licence from its relatives must be there word for word.
 """
 
 from __future__ import annotations
@@ -30,31 +31,101 @@ MIN_COVERAGE = 0.8
 MATCHES = ("doc_id bigint, license string, coverage double, matched_words int, "
            "start int, end int, passage string")
 
-#: Published licence notices and permission texts, by SPDX identifier.
+#: Names of licences in notices, by SPDX identifier, or by family where no version is named.
+NAMES = {
+    "MIT": ["MIT License"],
+    "Apache": ["Apache License"],
+    "Apache-1.1": ["Apache License, Version 1.1", "Apache Software License, Version 1.1"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "BSD": ["BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
+    "ISC": ["ISC License"],
+    "Zlib": ["zlib License"],
+    "BSL-1.0": ["Boost Software License", "Boost Software License, Version 1.0"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1", "Mozilla Public License 1.1"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"],
+    "EPL-1.0": ["Eclipse Public License, Version 1.0", "Eclipse Public License 1.0",
+                "Eclipse Public License v1.0"],
+    "EPL-2.0": ["Eclipse Public License, Version 2.0", "Eclipse Public License 2.0",
+                "Eclipse Public License v2.0"],
+    "CDDL-1.0": ["Common Development and Distribution License"],
+    "EUPL-1.2": ["European Union Public Licence, Version 1.2", "EUPL 1.2"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1"],
+    "ODbL-1.0": ["Open Database License"],
+    "MS-PL": ["Microsoft Public License"],
+    "Unlicense": ["Unlicense"],
+}
+_GNU = {"GPL": ("General Public License", "123"), "AGPL": ("Affero General Public License", "3"),
+        "LGPL": ("Lesser General Public License", ["2.1", "3"]),
+        "GFDL": ("Free Documentation License", ["1.1", "1.2", "1.3"])}
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+       "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+       "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met")
+_BSD_2 = (": Redistributions of source code must retain the above copyright notice, this list of "
+          "conditions and the following disclaimer. {Redistributions in binary form} must reproduce "
+          "the above copyright notice, this list of conditions and the following disclaimer in the "
+          "documentation and/or other materials provided with the distribution.")
+_FREE = "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+
+
+def _notices() -> list[tuple[str, str]]:
+    """Short notices of all named licences and versions, and their SPDX tags."""
+    found = [(key, f"Released under the {{{name}}}.") for key, names in NAMES.items()
+             for name in names]
+    for key, (name, versions) in _GNU.items():
+        found.append((key, f"Released under the {{GNU {name}}}."))
+        for version in versions:
+            own = f"{key}-{version if '.' in version else version + '.0'}"
+            for full in (f"GNU {name}, version {version}", f"GNU {name} v{version}",
+                         f"GNU {key} version {version}", f"GNU {key}v{version}",
+                         f"{key}v{version}", f"{key} v{version}", f"{key} version {version}"):
+                found += [(own, f"This work is licensed under the {{{full}}}."),
+                          (f"{own}-or-later", f"This work is licensed under the {{{full} or later}}."),
+                          (f"{own}-or-later", f"This work is licensed under the {{{full}}} or "
+                                              "{any later version}.")]
+            grant = ("This program is free software: you can redistribute it and/or modify it under "
+                     f"the terms of the {{GNU {name}}} as published by the Free Software Foundation, ")
+            found += [(own, f"{grant}{{version {version} of the License}}."),
+                      (f"{own}-or-later", f"{grant}either {{version {version} of the License}}, or "
+                                          "(at your option) {any later version}.")]
+    for key, name in _CC.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            old = name.replace("NoDerivatives", "NoDerivs")
+            found += [(f"CC-{key}-{version}", text) for text in dict.fromkeys((
+                f"Licensed under {{CC {key} {version}}}.",
+                f"Licensed under a {{Creative Commons {name} {version}}} License.",
+                f"Licensed under a {{Creative Commons {old} {version}}} License."))]
+    found += [("CC0-1.0", "Licensed under {CC0 1.0}."), ("CC0-1.0", "Released under {CC0 1.0 Universal}."),
+              ("CC0-1.0", "Licensed under the {Creative Commons Zero} License.")]
+    return found + [(key, f"{{SPDX-License-Identifier: {key}}}")
+                    for key in dict.fromkeys(key for key, _ in found)]
+
+
+#: Published licence notices and permission texts, by SPDX identifier.  Phrases in braces
+#: must be in a match without a change.
 TEMPLATES = [
-    ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files (the \"Software\"), to deal in the "
             "Software without restriction, including without limitation the rights to use, copy, "
             "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
             "and to permit persons to whom the Software is furnished to do so"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it "
-                         "under the terms of the GNU General Public License as published by the "
-                         "Free Software Foundation, either version 3 of the License, or (at your "
-                         "option) any later version."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are "
-            "permitted provided that the following conditions are met"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
-            "or without fee is hereby granted, provided that the above copyright notice and this "
-            "permission notice appear in all copies."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
-                "v. 2.0."),
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0}."),
+    ("BSD", _BSD),
+    ("BSD-2-Clause", _BSD + _BSD_2),
+    ("BSD-3-Clause", f"{_BSD}{_BSD_2} Neither the name of the copyright holder nor the names of its "
+                     "contributors may be used to {endorse or promote products} derived from this "
+                     "software without specific prior written permission."),
+    ("0BSD", f"{_FREE}without fee is hereby granted."),
+    ("ISC", f"{_FREE}without fee is hereby granted, {{provided that the above copyright notice}} and "
+            "this permission notice appear in all copies."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, "
+                "v. 2.0}."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *_notices(),
 ]
 
 _LOWER = bytes(range(256)).lower()
@@ -99,6 +170,11 @@ def words_of(text: str) -> list[tuple[str, int, int]]:
     return [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(text)]
 
 
+def spaced(words: list[str]) -> str:
+    """Words with a space around each, so that a phrase in it is one of whole words."""
+    return f" {' '.join(words)} "
+
+
 def align(template: list[str], words: list[str], diagonal: int) -> tuple[int, int, int, int]:
     """The best local alignment of a template within ``BAND`` words of a diagonal.
 
@@ -141,6 +217,8 @@ class LicenseIndex:
 
     def __init__(self, templates: list[tuple[str, str]]):
         self.templates = [(name, [w for w, _, _ in words_of(text)]) for name, text in templates]
+        self.phrases = [[spaced([w for w, _, _ in words_of(x)]) for x in re.findall(r"{(.*?)}", text)]
+                        for _, text in templates]
         rows = []
         for k, (_, text) in enumerate(templates):
             hashes = gram_hashes(plain_bytes(text))
@@ -172,8 +250,13 @@ class LicenseIndex:
                     continue
                 tried.add((k, diagonal))
                 name, template = self.templates[k]
+                around = spaced(words[max(0, diagonal - BAND):max(0, diagonal + len(template) + BAND)])
+                if not all(phrase in around for phrase in self.phrases[k]):
+                    continue
                 score, matched, first, last = align(template, words, diagonal)
-                if matched >= MIN_COVERAGE * len(template):
+                passage = spaced(words[first:last + 1])
+                if matched >= MIN_COVERAGE * len(template) and all(
+                        phrase in passage for phrase in self.phrases[k]):
                     found.append(Match(name, matched / len(template), matched, spans[first][1],
                                        spans[last][2], score))
         best: list[Match] = []

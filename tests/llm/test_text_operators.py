@@ -211,6 +211,26 @@ def test_licences_are_found_after_curly_quotes_and_dashes():
         ("MIT", "Released under the MIT License")]
 
 
+@pytest.mark.parametrize("text, wanted", [
+    ("Released under the BSD License.", ["BSD"]),
+    ("Released under the Foo License.", []),
+    ("Distributed under the 3-Clause BSD License.", ["BSD-3-Clause"]),
+    ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+    ("This work is licensed under the GNU Lesser General Public License, version 2.1.", ["LGPL-2.1"]),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of "
+     "the GNU Affero General Public License as published by the Free Software Foundation, either "
+     "version 3 of the License, or (at your option) any later version.", ["AGPL-3.0-or-later"]),
+    ("Licensed under CC BY-ND 4.0.", ["CC-BY-ND-4.0"]), ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]),
+    ("Licensed under CC BY-XY 4.0.", []), ("Licensed under CC0 1.0.", ["CC0-1.0"]),
+    ("Released under the Eclipse Public License 2.0.", ["EPL-2.0"]),
+    ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
+    ("// SPDX-License-Identifier: LGPL-3.0-or-later", ["LGPL-3.0-or-later"])])
+def test_related_licences_are_told_apart(text, wanted):
+    found = licenses.LicenseIndex(licenses.TEMPLATES).scan("Some notes. " + text + " More notes.")
+    assert [m.license for m in found] == wanted
+
+
 def test_chat_events_fold_and_read_back(spark):
     log = [(1, 0, "a", "start", "user", None), (1, 1, "a", "delta", None, "hi </s>"),
            (1, 2, "b", "start", "assistant", "wrong"), (1, 3, "b", "restart", None, None),
