@@ -8,7 +8,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from basketlake.sources.storage import shared_root
 
@@ -58,3 +59,18 @@ def where_text(docs: DataFrame, kept: Callable[[list[str | None]], np.ndarray])
             yield batch.filter(pa.array(kept(texts), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
+
+
+def numbered(df: DataFrame, order: Column) -> DataFrame:
+    """Number the rows of ``df`` by ``order`` from 0, in the new column ``place``.
+
+    Rows are sorted in ranges, each in a task of its own; a table with one row per range
+    holds how many rows lie before it.  The result is stored.
+    """
+    ranges = stored(df.repartitionByRange(order).withColumn("range", F.spark_partition_id()), "ranges")
+    before = ranges.groupBy("range").agg(F.count("*").alias("n_range")).select(
+        "range", (F.sum("n_range").over(Window.orderBy("range")) - F.col("n_range")).alias("before"))
+    within = F.row_number().over(Window.partitionBy("range").orderBy(order))
+    # One row per range of a shuffle is few by that shuffle's number of tasks.
+    return stored(ranges.withColumn("within", within).join(F.broadcast(before), "range").select(
+        *df.columns, (F.col("before") + F.col("within") - 1).alias("place")), "numbered")
