@@ -30,51 +30,50 @@ MORE_OFTEN = 10
 
 def occurrences(docs: DataFrame, least_length: int = LEAST_LENGTH) -> DataFrame:
     """``doc_id`` and ``word`` for every whole run of so many letters; a null text has none."""
-    text = F.translate(docs["text"], UPPER, LOWER)
-    return docs.select(docs["doc_id"], F.explode(F.regexp_extract_all(
-        text, F.lit(f"{LETTER}{{{least_length},}}"), F.lit(0))).alias("word"))
+    runs = docs.select(docs["doc_id"], F.explode(F.regexp_extract_all(
+        "text", F.lit(f"{LETTER}{{{least_length},}}"), F.lit(0))).alias("word"))
+    plain = F.octet_length("word") == F.length("word")
+    return runs.withColumn("word", F.when(plain, F.lower("word")).otherwise(
+        F.translate("word", UPPER, LOWER)))
 
 
 def node_pairs(words: DataFrame) -> DataFrame:
-    """All pairs of trie nodes of numbered words (``place``, ``word``, ``n``).
+    """All pairs of trie nodes of numbered words (``place``, ``word``).
 
     ``skips`` says that a letter between the nodes is left out, ``first`` also that it
     differs from the one before it, so that words with a double letter meet only once.
     """
     i, skips = F.floor(F.col("step") / 2).cast("int"), F.col("step") % 2
-    rows = words.select("*", F.explode(F.sequence(F.lit(0), 2 * F.length("word"))).alias("step"))
+    rows = words.select("place", "word", F.explode(
+        F.sequence(F.lit(0), 2 * F.length("word"))).alias("step"))
     letter = F.substring("word", i + 1, F.lit(1))
     before = F.when(i > 0, F.substring("word", i, F.lit(1))).otherwise("")
     return rows.select(
-        "place", "n", F.xxhash64(F.substring("word", F.lit(1), i)).alias("head"),
+        "place", F.xxhash64(F.substring("word", F.lit(1), i)).alias("head"),
         F.xxhash64(F.substring("word", i + skips + 1, F.length("word"))).alias("tail"),
         (skips == 1).alias("skips"), ((skips == 1) & (letter != before)).alias("first"))
 
 
 def neighbours(words: DataFrame) -> DataFrame:
-    """``place``, ``n_near`` and the most frequent neighbour of each word that has any.
+    """``place``, ``n_near`` and the first neighbour (``up``) of each word that has any.
 
-    ``top`` holds that neighbour's count and its negative place.  It may be missing where
-    no neighbour is more frequent than the word.
+    ``up`` may be missing where no neighbour comes before the word.
     """
     pair = Window.partitionBy("head", "tail")
-    own = F.struct("n", (-F.col("place")).alias("minus"))
-
-    def best(which):
-        return F.max(F.when(which, own)).over(pair)
-
-    skips, first = F.col("skips"), F.col("first")
+    place, skips, first = F.col("place"), F.col("skips"), F.col("first")
     met = node_pairs(words).select(
         "place", "skips", "first", F.count_if(skips).over(pair).alias("changed"),
-        F.count_if(first).over(pair).alias("longer"), best(skips).alias("top_changed"),
-        best(first).alias("top_longer"), best(~skips).alias("shorter"))
-    # A word that is the top of its own pair has no more frequent neighbour there.
-    other = F.when(F.col("top_changed.minus") != -F.col("place"), F.col("top_changed"))
+        F.count_if(first).over(pair).alias("longer"),
+        F.min(F.when(skips, place)).over(pair).alias("top_changed"),
+        F.min(F.when(first, place)).over(pair).alias("top_longer"),
+        F.min(F.when(~skips, place)).over(pair).alias("shorter"))
     shorter = F.when(first, F.col("shorter"))
     near = F.when(skips, F.col("changed") - 1 + shorter.isNotNull().cast("int")).otherwise(F.col("longer"))
-    top = F.array_max(F.when(skips, F.array(other, shorter)).otherwise(F.array("top_longer")))
-    return met.select("place", near.alias("near"), top.alias("top")).where("near > 0").groupBy(
-        "place").agg(F.sum("near").alias("n_near"), F.max("top").alias("top"))
+    # A word that is the first of its own pair has no neighbour before it there.
+    changed = F.when(F.col("top_changed") < place, F.col("top_changed"))
+    up = F.when(skips, F.least(changed, shorter)).otherwise(F.col("top_longer"))
+    return met.select("place", near.alias("near"), up.alias("up")).where("near > 0").groupBy(
+        "place").agg(F.sum("near").alias("n_near"), F.min("up").alias("up"))
 
 
 def roots(links: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def roots(links: DataFrame) -> DataFrame:
             "place", F.coalesce("next", "up").alias("up"), F.col("next").isNotNull().alias("moved")),
             "roots")
         if links.where("moved").isEmpty():
-            return links.select("place", F.col("up").alias("root"))
+            return links.select("place", F.col("up").alias("end"))
         links = links.drop("moved")
 
 
@@ -105,15 +104,16 @@ def group_variants(found: DataFrame, least_length: int = LEAST_LENGTH, least_cou
     The work for a word grows with the square of its length.
     """
     words = found.where(F.length("word") >= least_length).groupBy("word").agg(F.count("*").alias("n"))
-    words = numbered(words.where(F.col("n") >= least_count), F.col("word"))
-    near = words.join(neighbours(words), "place", "left")
-    form = F.when(F.col("top.n") >= more_often * F.col("n"), F.col("top"))
-    near = stored(near.select("place", "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
-                              (-form["minus"]).alias("up"), form["n"].alias("form_n")), "near-words")
-    ends = roots(near.where("up IS NOT NULL").select("place", "up"))
-    named = near.join(ends, "place", "left")
-    for place, name in (("up", "form"), ("root", "root_word")):
-        names = words.select(F.col("place").alias(place), F.col("word").alias(name))
-        named = named.join(names, place, "left")
-    return named.select("word", "form", F.coalesce("root_word", "word").alias("root"),
-                        "n", "n_near", "form_n")
+    # Frequent words come first, so the best of several is the one with the smallest number.
+    words = numbered(words.where(F.col("n") >= least_count), F.struct(-F.col("n"), "word"))
+    forms = words.select(F.col("place").alias("up"), F.col("word").alias("form"),
+                         F.col("n").alias("form_n"))
+    near = neighbours(words).join(forms, "up", "left")
+    links = stored(words.join(near, "place", "left").select(
+        "place", "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
+        *[F.when(F.col("form_n") >= more_often * F.col("n"), F.col(x)).alias(x)
+          for x in ("up", "form", "form_n")]), "near-words")
+    ends = roots(links.where("up IS NOT NULL").select("place", "up")).join(
+        words.select(F.col("place").alias("end"), F.col("word").alias("root")), "end")
+    return links.join(ends, "place", "left").select(
+        "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
