@@ -3,27 +3,30 @@
 The model predicts a token's class from the classes of the tokens before it.  The most
 frequent tokens are classes of their own; others share a class by their last two bytes.
 Each context position scales the vectors of its token, and their sum is compared with a
-vector per group of classes and then with one per class of the group.  A softmax over the
-groups and one within the group normalise.  Within a shared class, a token is as likely as
-its count in the corpus says, with one more for a token never seen, so the probabilities of
-all tokens sum to one.
-
-Vectors and counts cover every training document.  Each task trains the vectors on its own
-documents from the same start; their average, weighted by how often a task met each class,
-is the model.  A bounded table of the most frequent tokens goes to all tasks; the counts of
-the others are joined.
+vector per group of classes and then with one per class of the group.  Both levels are
+trained by noise-contrastive estimation.  For scores, matrix products over all groups and
+over all classes of the group normalise them.  Within a shared class, a token is as likely
+as its count in the corpus says, with one more for a token never seen, so the probabilities
+of all tokens sum to one.
+
+Vectors and counts cover every training document, each once.  Each task trains the vectors
+on its own documents from the same start; their average, weighted by how often a task met
+each class, is the model.  It is added up in levels, so no task adds more than ``FAN``
+models.  A bounded table of the most frequent tokens goes to all tasks; the counts of the
+others are joined.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,28 +35,35 @@ from basketlake.llm.batches import documents, stored, text_steps
 OWN_CLASS = 4_064
 SHARED_CLASSES = 32
 CLASSES = OWN_CLASS + SHARED_CLASSES
-#: Classes of a group, which are neighbours by frequency.
+#: Classes of a group, which are neighbours by frequency.  Class numbers fit 16 bits.
 GROUP = 64
 GROUPS = CLASSES // GROUP
 CONTEXT = 4
 WIDTH = 16
 #: Frequent tokens whose counts go to every task.
-KNOWN_TOKENS = 130_000
-BATCH = 8_192
-#: Each text is trained on once, or more often while the corpus has fewer tokens than this.
-LEAST_TOKENS = 3_000_000
-MOST_EPOCHS = 5
+KNOWN_TOKENS = 250_000
+#: Places of texts that are scored together, and that a training step learns from.
+SCORED = 8_192
+BATCH = 4_096
+#: Groups, and classes of each group, that a training step draws as noise.
+NOISE_GROUPS = 32
+NOISE_CLASSES = 8
+RATE = 0.2
 #: Parts of the model that are averaged in tasks of their own.
 SLICES = 16
+#: Models that one task adds up, and levels of such tasks.
+FAN = 128
+LEVELS = 3
 #: Different tokens that a task counts before it passes the counts on.
-COUNTED_TOKENS = 150_000
+COUNTED_TOKENS = 400_000
 #: The token after a text's last word.  It holds white space, so no word is equal to it.
 END = b"\n"
 
 
 def held_out(folds: int = 7, fold: int = 2) -> Column:
-    """Whether a document is kept from training, by the checksum of its id."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+    """Whether a document is kept from training, by the checksum of its id; never without one."""
+    spot = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    return F.coalesce(spot == fold, F.lit(False))
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -89,25 +99,35 @@ def token_counts(docs: DataFrame) -> DataFrame:
     return counts.groupBy("token").agg(F.sum("n").alias("n")).withColumn("shared", last)
 
 
-def softmax(logits: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log probability of each row's ``own`` column, and its slope for all columns."""
-    rows = np.arange(len(own))
-    logits -= logits.max(axis=1, keepdims=True)
-    picked = logits[rows, own]
-    np.exp(logits, out=logits)
-    total = logits.sum(axis=1, keepdims=True)
-    logits /= -total
-    logits[rows, own] += 1
-    return picked - np.log(total[:, 0]), logits
+def log_share(logits: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The log of each row's ``own`` column's share among the exponentials of all columns."""
+    np.clip(logits, -80, 80, out=logits)
+    picked = logits[np.arange(len(own)), own]
+    return picked - np.log(np.exp(logits, out=logits).sum(axis=1))
 
 
-def by_group(classes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """For each group among ``classes``, its range of classes and the places that have it."""
-    groups = classes // GROUP
+def likely(logits: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(logits, -80, 80)))
+
+
+def by_group(classes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that sorts places by the group of their class, and each group's span in it."""
+    groups = (classes // GROUP).astype(np.int16)
     order = np.argsort(groups, kind="stable")
-    ends = np.searchsorted(groups[order], np.arange(GROUPS + 1))
-    for g in np.flatnonzero(np.diff(ends)).tolist():
-        yield slice(g * GROUP, (g + 1) * GROUP), order[ends[g]:ends[g + 1]]
+    ends = np.searchsorted(groups[order], np.arange(GROUPS + 1)).tolist()
+    return order, [(g, slice(*ends[g:g + 2])) for g in range(GROUPS) if ends[g] < ends[g + 1]]
+
+
+def spans(classes: np.ndarray, at: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut texts into spans of ``size`` places, each after its ``CONTEXT``.
+
+    ``at`` says in rising order which places count; a span comes with those in it, as places
+    after the context.
+    """
+    starts = np.arange(CONTEXT, len(classes), size)
+    for start, own in zip(starts.tolist(), np.split(at, np.searchsorted(at, starts[1:]))):
+        if len(own):
+            yield classes[start - CONTEXT:start + size], own - start
 
 
 @dataclass
@@ -124,20 +144,31 @@ class Model:
     def weights(self) -> list[np.ndarray]:
         return [self.context, self.scales, self.heads, self.head_bias, self.output, self.bias]
 
+    def before(self, classes: np.ndarray, here: np.ndarray) -> list[np.ndarray]:
+        """For each context position, the vectors there of the places ``here`` after the context."""
+        return [self.context.take(classes[here + CONTEXT - 1 - i], axis=0) for i in range(CONTEXT)]
+
+    def hidden(self, vectors: list[np.ndarray]) -> np.ndarray:
+        """The sum of the context positions' scaled vectors."""
+        scales = [np.tile(scale, len(vectors[0])) for scale in self.scales]
+        return sum(v.ravel() * scale for v, scale in zip(vectors, scales)).reshape(-1, WIDTH)
+
     def log_chances(self, classes: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Normalised log10 probability of the classes at places ``at``, given those before."""
-        found = np.empty(len(at))
-        tables = self.context * self.scales[:, None]
-        for start in range(0, len(at), BATCH):
-            here = at[start:start + BATCH]
-            own = classes[here]
-            hidden = sum(tables[i][classes[here - i - 1]] for i in range(CONTEXT))
-            chances = softmax(hidden @ self.heads.T + self.head_bias, own // GROUP)[0]
-            for group, rows in by_group(own):
-                chances[rows] += softmax(hidden[rows] @ self.output[group].T + self.bias[group],
-                                         own[rows] - group.start)[0]
-            found[start:start + BATCH] = chances
-        return found / math.log(10)
+        found = [np.zeros(0)]
+        for near, here in spans(classes, at, SCORED):
+            own = near[CONTEXT + here]
+            order, groups = by_group(own)
+            own = own[order]
+            hidden = self.hidden(self.before(near, here[order]))
+            chances = log_share(hidden @ self.heads.T + self.head_bias, own // GROUP)
+            for g, rows in groups:
+                inside = slice(g * GROUP, (g + 1) * GROUP)
+                chances[rows] += log_share(hidden[rows] @ self.output[inside].T + self.bias[inside],
+                                           own[rows] - inside.start)
+            found.append(np.empty(len(own)))
+            found[-1][order] = chances
+        return np.concatenate(found) / math.log(10)
 
 
 def untrained(share: np.ndarray) -> Model:
@@ -152,45 +183,87 @@ def untrained(share: np.ndarray) -> Model:
                  vectors(CLASSES), np.log(share).astype(np.float32))
 
 
+def summed(columns: Iterable[np.ndarray], by: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different numbers in ``by``, and the sums of each column over equal ones."""
+    numbers, place = np.unique(by.astype(np.int16), return_inverse=True)
+    return numbers, np.stack([np.bincount(place, x, len(numbers)) for x in columns], axis=1)
+
+
 class Trainer:
-    """Raises the likelihood of texts by steps along its slope, smaller ones as slopes add up."""
+    """Noise-contrastive estimation: tells what texts have from what chance would put there.
+
+    A batch draws its noise once: groups by their share in the corpus, and places within a
+    group, whose classes are about equally frequent.
+    """
 
     def __init__(self, start: Model):
         self.model = Model(*(x.copy() for x in start.weights()))
         self.squares = [np.ones_like(x) for x in start.weights()]
         self.seen = np.zeros(CLASSES + 1)
         self.rng = np.random.default_rng(0)
+        share = np.exp(start.head_bias.astype(np.float64))
+        self.share = share / share.sum()
+        # What a guess must exceed to be more likely real than noise.
+        self.group_noise = np.log(NOISE_GROUPS * self.share).astype(np.float32)
+        self.class_noise = np.float32(math.log(NOISE_CLASSES / GROUP))
 
-    def train(self, classes: np.ndarray, at: np.ndarray, epochs: int = 1) -> None:
+    def train(self, classes: np.ndarray, at: np.ndarray) -> None:
         """Learn to predict the classes at places ``at`` from those before."""
         self.seen += np.bincount(classes, minlength=CLASSES + 1)
-        for _ in range(epochs):
-            order = self.rng.permutation(at)
-            for start in range(0, len(order), BATCH):
-                self.step(classes, order[start:start + BATCH])
+        for near, here in spans(classes, at, BATCH):
+            self.step(near, here)
 
     def step(self, classes: np.ndarray, here: np.ndarray) -> None:
-        model, own = self.model, classes[here]
-        before = [classes[here - i - 1] for i in range(CONTEXT)]
-        vectors = [model.context[x] for x in before]
-        hidden = sum(v * s for v, s in zip(vectors, model.scales))
-        slope = softmax(hidden @ model.heads.T + model.head_bias, own // GROUP)[1]
-        back, heads, head_bias = slope @ model.heads, slope.T @ hidden, slope.sum(axis=0)
-        output, bias = np.zeros_like(model.output), np.zeros_like(model.bias)
-        for group, rows in by_group(own):
-            inside = hidden[rows]
-            slope = softmax(inside @ model.output[group].T + model.bias[group],
-                            own[rows] - group.start)[1]
-            back[rows] += slope @ model.output[group]
-            output[group], bias[group] = slope.T @ inside, slope.sum(axis=0)
-        places = np.concatenate(before)
-        parts = np.concatenate([back * s for s in model.scales])
-        context = np.stack([np.bincount(places, x, CLASSES + 1) for x in parts.T], axis=1)
-        scales = np.stack([(back * v).sum(axis=0) for v in vectors])
-        for weight, square, slope in zip(model.weights(), self.squares,
-                                         (context, scales, heads, head_bias, output, bias)):
-            square += slope ** 2
-            weight += 0.1 * slope / np.sqrt(square)
+        model, own = self.model, classes[CONTEXT + here]
+        order, groups = by_group(own)
+        here, own = here[order], own[order]
+        group, first = own // GROUP, [rows.start for _, rows in groups]
+        met = np.array([g for g, _ in groups])
+        vectors = model.before(classes, here)
+        hidden = model.hidden(vectors)
+
+        # Slopes are how far each guess is from the truth.
+        times = self.rng.multinomial(NOISE_GROUPS, self.share).astype(np.float32)
+        drawn = np.flatnonzero(times)
+        level = model.head_bias - self.group_noise
+        heads = model.heads.take(group, axis=0)
+        true = 1 - likely(np.einsum("nw,nw->n", hidden, heads) + level[group])
+        false = -times[drawn] * likely(hidden @ model.heads[drawn].T + level[drawn])
+        back = true[:, None] * heads + false @ model.heads[drawn]
+        moves = [(2, met, np.add.reduceat(true[:, None] * hidden, first)),
+                 (3, met, np.add.reduceat(true, first)),
+                 (2, drawn, false.T @ hidden), (3, drawn, false.sum(axis=0))]
+
+        # The same places in every group are noise for the texts' classes in it.
+        output = model.output.take(own, axis=0)
+        true = 1 - likely(np.einsum("nw,nw->n", hidden, output) + model.bias[own] - self.class_noise)
+        back += true[:, None] * output
+        drawn = met[:, None] * GROUP + self.rng.permutation(GROUP)[:NOISE_CLASSES]
+        noise, level = model.output[drawn], model.bias[drawn] - self.class_noise
+        false = np.concatenate([hidden[rows] @ x.T + y for (_, rows), x, y in zip(groups, noise, level)])
+        false = -likely(false)
+        slopes = np.empty_like(noise)
+        for (_, rows), x, slope in zip(groups, noise, slopes):
+            back[rows] += false[rows] @ x
+            np.matmul(false[rows].T, hidden[rows], out=slope)
+        moves += [(4, drawn, slopes), (5, drawn, np.add.reduceat(false, first))]
+        numbers, slopes = summed([*(true * x for x in np.ascontiguousarray(hidden.T)), true], own)
+        moves += [(4, numbers, slopes[:, :-1]), (5, numbers, slopes[:, -1])]
+
+        # One row for each component: long rows are quick to scale and add.
+        every = np.zeros((WIDTH, len(classes) - CONTEXT), np.float32)
+        every[:, here] = back.T
+        shares = np.zeros((WIDTH, len(classes)), np.float32)
+        for i, scale in enumerate(model.scales):
+            shares[:, CONTEXT - 1 - i:len(classes) - 1 - i] += every * scale[:, None]
+        moves += [(0, *summed(shares, classes)), (1, np.arange(CONTEXT), np.stack(
+            [np.einsum("nw,nw->w", back, v) for v in vectors]))]
+        for which, rows, slope in moves:
+            weight, squares = model.weights()[which], self.squares[which]
+            rows, slope = rows.ravel(), slope.astype(np.float32).reshape(-1, *weight.shape[1:])
+            square = squares.take(rows, axis=0) + slope * slope
+            squares[rows] = square
+            weight[rows] = weight.take(rows, axis=0) + np.float32(RATE) * slope / np.sqrt(square)
 
     def weighed(self) -> np.ndarray:
         """All weights times how often their class was met, after those numbers themselves."""
@@ -285,28 +358,32 @@ def learn(docs: DataFrame, counts: DataFrame, known_tokens: int = KNOWN_TOKENS)
     start = untrained((share + 1) / (share + 1).sum())
     scorer = Scorer(tokens, n, total, distinct, mass, start)
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
-    epochs = min(MOST_EPOCHS, max(1, LEAST_TOKENS // max(1, total)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer = None
         for _, texts in text_steps(batches):
             trainer = trainer or Trainer(shared.value.model)
             classes, _, at, *_ = shared.value.classes(texts)
-            trainer.train(classes, at, epochs)
+            trainer.train(classes, at)
         if trainer:
             parts = np.array_split(trainer.weighed(), SLICES, axis=1)
+            task = pa.array([TaskContext.get().partitionId()] * SLICES, pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(SLICES), pa.int32()), pa.array([x.tobytes() for x in parts])],
-                ["slice", "sums"])
+                [pa.array(range(SLICES), pa.int32()), task, pa.array([x.tobytes() for x in parts])],
+                ["slice", "task", "sums"])
 
     def add(parts: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(x.as_buffer()) for x in parts["sums"])
-        return pa.table({"slice": parts["slice"][:1], "sums": [total.tobytes()]})
-
-    schema = "slice int, sums binary"
-    sums = docs.select("doc_id", "text").mapInArrow(run, schema).groupBy("slice").applyInArrow(
-        add, schema).collect()
-    if sums:
+        return pa.table({"slice": parts["slice"][:1], "task": parts["task"][:1],
+                         "sums": [total.tobytes()]})
+
+    schema = "slice int, task int, sums binary"
+    sums = docs.select("doc_id", "text").mapInArrow(run, schema)
+    for level in range(LEVELS):
+        # The last level has one task for each slice, whatever their number was.
+        task = F.floor(F.col("task") / FAN).cast("int") if level < LEVELS - 1 else F.lit(0)
+        sums = sums.withColumn("task", task).groupBy("slice", "task").applyInArrow(add, schema)
+    if sums := sums.collect():
         scorer.model = averaged(start, np.concatenate(
             [np.frombuffer(row["sums"]).reshape(2, -1) for row in sorted(sums)], axis=1))
     return scorer
@@ -317,7 +394,9 @@ def score(docs: DataFrame, scorer: Scorer, counts: DataFrame) -> DataFrame:
 
     ``score`` is the model's log10 probability of the text and its end, ``base_score`` that
     of single tokens by their counts plus one; ``n_known`` tokens occur in training texts.
-    A null or empty text is its end alone.  Only ``doc_id`` and ``text`` are read.
+    A null or empty text is its end alone, and very long texts are scored whole.  Rows with
+    repeated or null ids are scored each by itself.  Only ``doc_id`` and ``text`` are read;
+    an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
@@ -328,15 +407,16 @@ def score(docs: DataFrame, scorer: Scorer, counts: DataFrame) -> DataFrame:
                 [batch.column(0), *map(pa.array, numbers), pa.array(rare, pa.list_(pa.binary()))],
                 ["doc_id", "n_tokens", "in_table", "base", "model", "rare"])
 
-    parts = stored(docs.select(docs["doc_id"], docs["text"]).mapInArrow(
+    parts = docs.select(docs["doc_id"], docs["text"]).mapInArrow(
         run, "doc_id bigint, n_tokens bigint, in_table bigint, base double, model double, "
-             "rare array<binary>"), "text-scores")
-    rare = parts.select("doc_id", F.explode("rare").alias("token")).join(
+             "rare array<binary>")
+    parts = stored(parts.withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    rare = parts.select("row", F.explode("rare").alias("token")).join(
         counts.select("token", "n"), "token")
-    rare = rare.groupBy("doc_id").agg(F.count("*").alias("seen"),
-                                      F.sum(F.log10(F.col("n") + 1)).alias("more"))
+    rare = rare.groupBy("row").agg(F.count("*").alias("seen"),
+                                   F.sum(F.log10(F.col("n") + 1)).alias("more"))
     more = F.coalesce("more", F.lit(0.0))
-    return parts.join(rare, "doc_id", "left").select(
+    return parts.drop("rare").join(rare, "row", "left").select(
         "doc_id", held_out().alias("held_out"), "n_tokens",
         (F.col("in_table") + F.coalesce("seen", F.lit(0))).alias("n_known"),
         F.lit(scorer.total).cast("bigint").alias("train_tokens"),

@@ -10,6 +10,7 @@ import math
 import os
 import random
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -156,6 +157,28 @@ def test_model_probabilities_sum_to_one(docs, texts):
     assert sum(chances) == pytest.approx(1, abs=1e-4) and rng is not None
 
 
+def test_scores_count_tokens_as_a_plain_count_does(spark, monkeypatch):
+    # A table of few tokens, so that most counts are joined; ids repeat or are missing.
+    monkeypatch.setattr(lm_scores.learn, "__defaults__", (50,))
+    rng, rows = random.Random(4), []
+    for i in range(300):
+        rows.append((i // 2 * 2 if i < 40 else i, " ".join(
+            "".join(rng.choices("abcDE", k=rng.randint(1, 4))) for _ in range(rng.randint(0, 60)))))
+    rows += [(None, "a b c new"), (900, None), (901, " \n"), (902, "ab " * 20_000)]
+
+    def held(i):
+        return i is not None and crc32(str(i).encode()) % 7 == 2
+
+    counts = Counter(t for i, text in rows if not held(i) for t in lm_scores.tokens_of(text))
+    total, distinct, wanted = sum(counts.values()), len(counts), Counter()
+    for i, text in rows:
+        tokens = lm_scores.tokens_of(text)
+        base = sum(math.log10((counts[t] + 1) / (total + distinct + 1)) for t in tokens)
+        wanted[i, held(i), len(tokens), sum(t in counts for t in tokens), total, round(base, 5)] += 1
+    found = lm_scores.score_all(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter((*tuple(r)[:5], round(r["base_score"], 5)) for r in found) == wanted
+
+
 def test_model_learns_contexts_of_less_frequent_words_in_all_documents(spark):
     # Made-up texts: 600 words, each always followed by the same one.
     rng, rows = random.Random(9), []
