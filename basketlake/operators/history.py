@@ -131,7 +131,7 @@ def basket_rules(fact: DataFrame, min_support: float = 0.01) -> DataFrame:
 
 # --- the next basket -------------------------------------------------------------------
 
-def _numbered_lines(fact: DataFrame) -> DataFrame:
+def numbered_lines(fact: DataFrame) -> DataFrame:
     """Fact lines with their order's place counted from the user's last order, which is 1."""
     newest = Window.partitionBy("user_id").orderBy(F.desc("order_number"), F.desc("order_id"))
     every = Window.partitionBy("user_id")
@@ -173,7 +173,7 @@ def forecast_next_basket(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
     how lately and over how many orders the user bought the product learns from the order
     before the held-out one.  Without such orders the chance is the share of earlier orders.
     """
-    lines = _numbered_lines(fact)
+    lines = numbered_lines(fact)
     past = purchase_histories(lines, 2).withColumn("label", F.col("bought").cast("double"))
     features = VectorAssembler(inputCols=CHANCE_FEATURES, outputCol="features")
     model = None

@@ -43,7 +43,7 @@ def rebuy_intervals_job(spark: SparkSession, folder: str) -> DataFrame:
     return history.rebuy_intervals(order_line_fact_job(spark, folder), orders)
 
 
-def _stored_fact(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
+def stored_fact(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
     """The fact written once, for jobs that read it several times."""
     name = "history/order_line_fact"
     return wh.read(name, wh.write(order_line_fact_job(spark, folder).select(
@@ -53,7 +53,7 @@ def _stored_fact(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
 def basket_rules_job(spark: SparkSession, folder: str, min_support: float = 0.01,
                      wh: Warehouse | None = None) -> DataFrame:
     """Products bought together: every frequent set as rules."""
-    fact = _stored_fact(spark, folder, wh or warehouse_for(spark, folder))
+    fact = stored_fact(spark, folder, wh or warehouse_for(spark, folder))
     return history.basket_rules(fact, min_support)
 
 
@@ -61,6 +61,6 @@ def next_basket_forecast_job(spark: SparkSession, folder: str, wh: Warehouse | N
                              ) -> DataFrame:
     """Forecast each user's held-out last order; write the forecast of the order to come."""
     wh = wh or warehouse_for(spark, folder)
-    held_out, coming = history.forecast_next_basket(_stored_fact(spark, folder, wh))
+    held_out, coming = history.forecast_next_basket(stored_fact(spark, folder, wh))
     wh.write(coming, "forecast/next_basket")
     return held_out

@@ -75,7 +75,7 @@ def test_forecast_beats_the_share_of_earlier_orders(spark, data_dir, scratch):
     from basketlake.sources.storage import Warehouse
     wh = Warehouse(spark, scratch)
     got = hj.next_basket_forecast_job(spark, os.path.join(data_dir, "sf0.001"), wh)
-    lines = history._numbered_lines(wh.read("history/order_line_fact"))
+    lines = history.numbered_lines(wh.read("history/order_line_fact"))
     share = history.purchase_histories(lines, 1).select("user_id", "product_id", "share")
     error = got.join(share, ["user_id", "product_id"]).agg(
         F.avg((F.col("score") - F.col("bought").cast("int")) ** 2).alias("forecast"),
