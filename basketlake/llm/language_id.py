@@ -12,7 +12,7 @@ reads one character of each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,10 +22,15 @@ from pyspark.sql import functions as F
 
 from basketlake.llm.batches import documents, text_steps, where_text
 
-#: Labelled text that each language's automaton is built from: the first characters of
-#: this many documents with the smallest hashed ids.
+#: Labelled text that each language's automaton is built from: passages spread over this
+#: many documents with the smallest hashed ids, so that a shared opening can't fill it.
 SAMPLE_DOCS = 60
-SAMPLE_CHARS = 400
+PASSAGES = 5
+PASSAGE_CHARS = 80
+#: Languages that are learned at most: those with the most labelled documents.
+MOST_LANGUAGES = 100
+#: A language is told if it saves at least this share of the runner-up's phrases.
+LEAST_SCORE = 0.05
 #: Letters that automata tell apart; rarer ones count as one further letter.
 ALPHABET = 62
 #: Long texts are parsed in segments of this many characters, side by side.
@@ -106,14 +111,15 @@ class CrossParser:
         found = np.zeros((len(texts), len(self.languages)))
         for k, table in enumerate(self.tables):
             flat, width = table.ravel(), table.shape[1]
-            state, count = np.ones(len(start), np.int64), np.ones(len(start), np.int64)
+            # State 0 has no way on, so the next character opens a phrase.
+            state, count = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
             for step, n in enumerate(active.tolist()):
                 symbol = codes[start[:n] + step]
                 after = flat[state[:n] * width + symbol]
                 stuck = np.flatnonzero(after == 0)
                 # A new phrase begins here; a character that no text had is one by itself.
                 count[stuck] += 1
-                after[stuck] = np.maximum(flat[width + symbol[stuck]], 1)
+                after[stuck] = flat[width + symbol[stuck]]
                 state[:n] = after
             found[:, k] = np.bincount(owner, count, len(texts))
         return found / np.maximum(sizes, 1)[:, None]
@@ -131,21 +137,27 @@ class CrossParser:
         return names, np.clip(score, 0, 1)
 
 
-def labelled_samples(docs: DataFrame, sample_docs: int = SAMPLE_DOCS,
-                     sample_chars: int = SAMPLE_CHARS) -> dict[str, str]:
+def labelled_samples(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[str, str]:
     """Some text of each language, from at most ``sample_docs`` documents of it.
 
-    Each gives ``sample_chars`` characters.  The documents are those with the smallest
-    hashes of their ids; each task passes on no more than ``sample_docs`` of a language.
+    Each gives ``PASSAGES`` passages, evenly spread over the whole text, or all of a short
+    text.  The documents are those with the smallest hashes of their ids; each task passes on
+    no more than ``sample_docs`` of a language.  Of more than ``MOST_LANGUAGES`` values of
+    ``lang`` the rarest are not learned, so a value that is no language does little harm.
     """
-    rows = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", F.xxhash64("doc_id").alias("h"),
-        F.substring("text", 1, 4 * sample_chars).alias("sample"))
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", "doc_id", "text")
+    usual = labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(
+        MOST_LANGUAGES)
+    apart = F.greatest(F.length("text") / PASSAGES, F.lit(PASSAGE_CHARS))
+    passages = F.transform(F.sequence(F.lit(0), F.lit(PASSAGES - 1)), lambda i: F.substring(
+        "text", F.floor(i * apart).cast("int") + 1, F.lit(PASSAGE_CHARS)))
+    rows = labelled.select("lang", F.xxhash64("doc_id").alias("h"), passages.alias("sample"))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("h", "sample"))
     rows = rows.withColumn("place", first).where(F.col("place") <= sample_docs)
     samples: dict[str, list[str]] = {}
-    for row in rows.orderBy("lang", "place").collect():
-        samples.setdefault(row["lang"], []).append(letters(row["sample"])[:sample_chars])
+    for row in rows.join(F.broadcast(usual), "lang", "left_semi").orderBy("lang", "place").collect():
+        samples.setdefault(row["lang"], []).append(letters(" ".join(row["sample"])))
     return {lang: text for lang, own in samples.items() if (text := " ".join(filter(None, own)))}
 
 
@@ -170,23 +182,32 @@ def identify(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     return docs.select(docs["doc_id"], docs["text"]).mapInArrow(run, PREDICTION)
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose language can be told, with all their columns.
+def keep_languages(docs: DataFrame, wanted: Sequence[str] | None = None,
+                   least_score: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs`` in one of the ``wanted`` languages, with all their columns.
 
-    The automata are learned from the labelled rows of ``docs``; without any, all rows with
-    a letter stay.
+    ``None`` stands for every language learned.  Texts that score below ``least_score`` go
+    too, as their language can't be told: null and empty ones, and those that mix languages.
+    The automata are learned from the labelled rows of ``docs``, unwanted languages included;
+    without any, all rows with a letter stay.
     """
     samples = labelled_samples(docs)
     if not samples:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     parser = docs.sparkSession.sparkContext.broadcast(CrossParser(samples))
-    return where_text(docs, lambda texts: np.array(
-        [name != UNKNOWN for name in parser.value.predict(texts)[0]], bool))
+    stay = set(samples if wanted is None else wanted)
+
+    def kept(texts: list[str | None]) -> np.ndarray:
+        names, score = parser.value.predict(texts)
+        return np.array([name in stay for name in names], bool) & (score >= least_score)
+
+    return where_text(docs, kept)
 
 
 def held_out(folds: int = 5) -> Column:
     """Whether a document is kept from training: the first of ``folds`` parts by checksum."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0
+    spot = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    return F.coalesce(spot == 0, F.lit(False))
 
 
 def identify_job(spark: SparkSession, folder: str) -> DataFrame:

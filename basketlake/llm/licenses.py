@@ -7,6 +7,9 @@ fingerprints to places in templates.  A document is winnowed alike, so any passa
 meeting is then checked by aligning the template's words with those around it, in a band
 around the diagonal, which gives the share of the template that is there and its span.
 The phrases that tell a licence from its relatives must be there word for word.
+
+A notice may name several licences.  Matches therefore exclude each other only where the
+words that name the licence overlap, and other names that follow after "or" or "and" count too.
 """
 
 from __future__ import annotations
@@ -57,6 +60,26 @@ NAMES = {
     "MS-PL": ["Microsoft Public License"],
     "Unlicense": ["Unlicense"],
 }
+#: First lines of published licence texts.
+TITLES = {
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "GFDL-1.1": "GNU Free Documentation License Version 1.1, March 2000",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "MPL-1.1": "Mozilla Public License Version 1.1 1. Definitions",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+}
+#: Words that may stand between the names of alternative licences, one of the first two at least.
+BETWEEN = ("or", "and", "the", "a", "under", "either")
 _GNU = {"GPL": ("General Public License", "123"), "AGPL": ("Affero General Public License", "3"),
         "LGPL": ("Lesser General Public License", ["2.1", "3"]),
         "GFDL": ("Free Documentation License", ["1.1", "1.2", "1.3"])}
@@ -125,6 +148,9 @@ TEMPLATES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, "
                 "v. 2.0}."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Artistic-1.0", "The {Artistic License} Preamble The intent of this document is to state the "
+                     "conditions under which a Package may be copied"),
+    *[(key, f"{{{title}}}") for key, title in TITLES.items()],
     *_notices(),
 ]
 
@@ -202,14 +228,17 @@ def align(template: list[str], words: list[str], diagonal: int) -> tuple[int, in
 
 @dataclass
 class Match:
-    """A licence found in a text, with its span in characters."""
+    """A licence found in a text, with its span in words and that of its name, then in characters."""
 
     license: str
     coverage: float
     words: int
-    start: int
-    end: int
+    first: int
+    last: int
+    name: tuple[int, int]
     score: int
+    start: int = 0
+    end: int = 0
 
 
 class LicenseIndex:
@@ -219,6 +248,11 @@ class LicenseIndex:
         self.templates = [(name, [w for w, _, _ in words_of(text)]) for name, text in templates]
         self.phrases = [[spaced([w for w, _, _ in words_of(x)]) for x in re.findall(r"{(.*?)}", text)]
                         for _, text in templates]
+        # The names in short notices, and licence identifiers.
+        self.names = {tuple(own[0].split()): name for (name, words), own in zip(
+            self.templates, self.phrases) if len(own) == 1 and len(words) < len(own[0].split()) + 6}
+        self.names |= {tuple(w for w, _, _ in words_of(name)): name for name, _ in templates}
+        self.longest_name = max(map(len, self.names))
         rows = []
         for k, (_, text) in enumerate(templates):
             hashes = gram_hashes(plain_bytes(text))
@@ -232,7 +266,7 @@ class LicenseIndex:
         self.maybe[[value & 0xFFFF for value in self.places]] = True
 
     def scan(self, text: str | None) -> list[Match]:
-        """All licences in a text; of matches that overlap, the one with the best score."""
+        """All licences in a text; of matches that name the same words, the one with the best score."""
         hashes = gram_hashes(plain_bytes(text or ""))
         met = np.flatnonzero(self.maybe[hashes & np.uint32(0xFFFF)])
         met = met[[int(h) in self.places for h in hashes[met]]] if len(met) else met
@@ -257,16 +291,50 @@ class LicenseIndex:
                 passage = spaced(words[first:last + 1])
                 if matched >= MIN_COVERAGE * len(template) and all(
                         phrase in passage for phrase in self.phrases[k]):
-                    found.append(Match(name, matched / len(template), matched, spans[first][1],
-                                       spans[last][2], score))
+                    found.append(Match(name, matched / len(template), matched, first, last,
+                                       self.naming_words(k, passage, first, last), score))
         best: list[Match] = []
-        for match in sorted(found, key=lambda m: (-m.score, m.start, m.license)):
-            at = bisect_right(best, match.start, key=lambda m: m.start)
-            if ((at == 0 or best[at - 1].end <= match.start)
-                    and (at == len(best) or best[at].start >= match.end)):
-                best.insert(at, match)
+        for match in sorted(found, key=lambda m: (-m.score, m.first, m.license)):
+            _insert(best, match)
+        for match in list(best):
+            while match := self.alternative(words, match):
+                if not _insert(best, match):
+                    break
+        for before, match in zip(best, best[1:]):
+            if match.first <= before.last:
+                before.last, match.first = before.name[1], match.name[0]
+        for match in best:
+            match.start, match.end = spans[match.first][1], spans[match.last][2]
         return best
 
+    def naming_words(self, k: int, passage: str, first: int, last: int) -> tuple[int, int]:
+        """The first and last word of a passage's phrases of template ``k``, or of all of it."""
+        found = [(first + passage.count(" ", 0, passage.index(x)), x.count(" ") - 2)
+                 for x in self.phrases[k]]
+        return (min(i for i, _ in found), max(i + n for i, n in found)) if found else (first, last)
+
+    def alternative(self, words: list[str], match: Match) -> Match | None:
+        """The licence that is named after another one and "or" or "and"."""
+        start = at = match.name[1] + 1
+        while at < min(len(words), start + 4) and words[at] in BETWEEN:
+            at += 1
+        if not set(words[start:at]).intersection(BETWEEN[:2]):
+            return None
+        for size in range(min(self.longest_name, len(words) - at), 0, -1):
+            if name := self.names.get(tuple(words[at:at + size])):
+                return Match(name, 1.0, size, at, at + size - 1, (at, at + size - 1), 2 * size)
+        return None
+
+
+def _insert(best: list[Match], match: Match) -> bool:
+    """Add a match in order unless its name overlaps that of one already there."""
+    at = bisect_right(best, match.name[0], key=lambda m: m.name[0])
+    free = ((at == 0 or best[at - 1].name[1] < match.name[0])
+            and (at == len(best) or best[at].name[0] > match.name[1]))
+    if free:
+        best.insert(at, match)
+    return free
+
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """Every licence text or notice in the documents, one row for each passage.

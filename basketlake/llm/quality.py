@@ -5,8 +5,10 @@ them.  With score ``s`` and thresholds ``t``, the chance of a grade above ``k``
 ``1 / (1 + exp(t[k] - s))``.  That gives an expected grade to rank by and a tail
 probability to select by.
 
-Features are binary: which word beginnings a text has, and in which tenth its shares of
-capitals, of symbols and of repeated words lie.  The weights are fitted in numpy on a
+Features are binary: which words and word beginnings a text has, and in which tenth its
+shares of capitals, of symbols and of repeated words lie.  Runs between white space that are
+no words of an alphabet with ASCII letters, or very long, give all their short strings of
+characters, as scripts without spaces need.  The weights are fitted in numpy on a
 bounded sample of rated documents; an L1 penalty leaves most of them at zero, so long
 texts don't add up noise.
 """
@@ -26,6 +28,9 @@ from basketlake.llm.batches import documents, text_steps, where_text
 
 FEATURES = 1 << 18
 BEGINNING = 5
+#: Runs of more bytes are cut into overlapping strings of this many characters.
+LONGEST_WORD = 24
+STRING_CHARS = 3
 #: Rated documents that the weights are fitted on: those with the smallest hashed ids.
 SAMPLE_DOCS = 12_000
 STEPS = 120
@@ -38,6 +43,16 @@ CAPITALS[ord("A"):ord("Z") + 1] = True
 SYMBOLS[[ord(c) for c in "!#$%&*+/<=>@\\^_`{|}~"]] = True
 
 
+_LETTERS = bytes(range(ord("a"), ord("z") + 1))
+
+
+def strings_of(run: bytes) -> Iterator[bytes]:
+    """All strings of ``STRING_CHARS`` characters in a run, or the whole of a shorter one."""
+    text = run.decode()
+    for i in range(max(1, len(text) - STRING_CHARS + 1)):
+        yield text[i:i + STRING_CHARS].encode()
+
+
 def features(text: str | None) -> np.ndarray:
     """The hashed features of a text, each once; a null text is empty."""
     data = (text or "").encode()
@@ -46,7 +61,13 @@ def features(text: str | None) -> np.ndarray:
     shares = {b" capitals": CAPITALS[seen].sum() / max(len(data), 1),
               b" symbols": 4 * SYMBOLS[seen].sum() / max(len(data), 1),
               b" repeats": sum(map(bytes.__eq__, words, words[1:])) / max(len(words), 1)}
-    named = {w[:BEGINNING] for w in words}
+    different = set(words)
+    named = different | {w[:BEGINNING] for w in different}
+    for run in different:
+        if len(run) > LONGEST_WORD or not run.isascii() and run.translate(None, _LETTERS) == run:
+            named.discard(run)
+            named.discard(run[:BEGINNING])
+            named.update(strings_of(run))
     named.update(b"%s %d" % (name, min(9, 10 * share)) for name, share in shares.items())
     return np.unique(np.fromiter(map(crc32, named), np.int64, len(named)) % FEATURES)
 

@@ -7,8 +7,8 @@ neighbour is much closer to another neighbour than to the vector itself.  The ne
 lists of a vector from all its shards are united.  Every vector is then searched for:
 greedily from the shard's medoid and from its own node, and on through the graph as long as
 there are vectors close enough to lead to further links.  Each link is verified in double
-precision.  A large shard is cut into blocks instead, and each pair of blocks is compared
-directly in a task of its own.
+precision.  A shard with a large group of near copies, nearly all of them linked to each
+other, is cut into blocks instead, and each pair of blocks is compared in a task of its own.
 
 An audit then compares some of the vectors with all others.  If too many of their links
 were missed, the vectors go to more shards, in the end all to one.
@@ -35,8 +35,10 @@ MAX_CENTROIDS = 8_192
 #: Shards that a vector belongs to at first, and how many times more it gets if links are missed.
 OVERLAP = 2
 WIDER = 4
-#: Shards with more vectors are compared in blocks of at most about so many.
+#: Shards with more near copies of their centroid, or so many times more vectors of any kind,
+#: are compared in blocks of at most about ``BLOCK``.  All others are searched.
 LARGE_SHARD = OVERLAP * SHARD_VECTORS
+LOOSER = 8
 BLOCK = 8_192
 NEIGHBOURS = 24
 #: A neighbour is dropped if another one is this much closer to it than the vector is.
@@ -111,7 +113,8 @@ def centroids_of(nodes: DataFrame) -> dict[tuple[int, int], tuple[np.ndarray, np
 def sharded(nodes: DataFrame, centroids: dict, overlap: int = OVERLAP) -> DataFrame:
     """``nodes`` once for each of its shards, with ``shard`` and all its ``shards``.
 
-    A label with no more than ``overlap`` centroids has one shard.
+    ``close`` marks near copies of a centroid.  A label with no more than ``overlap``
+    centroids has one shard, in which every vector may be one.
     """
     centroids = {key: own for key, own in centroids.items() if len(own[0]) > overlap}
     shared = nodes.sparkSession.sparkContext.broadcast(centroids)
@@ -120,6 +123,7 @@ def sharded(nodes: DataFrame, centroids: dict, overlap: int = OVERLAP) -> DataFr
         for batch in batches:
             labels, widths = (batch.column(i).to_numpy() for i in (1, 2))
             found: list = [None] * len(labels)
+            close = np.ones(len(labels), bool)
             for label, width in set(zip(labels.tolist(), widths.tolist())):
                 rows = np.flatnonzero((labels == label) & (widths == width))
                 if (label, width) not in shared.value:
@@ -129,14 +133,17 @@ def sharded(nodes: DataFrame, centroids: dict, overlap: int = OVERLAP) -> DataFr
                 shards, middles = shared.value[label, width]
                 units = _matrix(pa.chunked_array([batch.column(4).take(pa.array(rows))]))
                 for start in range(0, len(rows), 1024):
-                    near = np.argsort(-(units[start:start + 1024] @ middles.T), axis=1)[:, :overlap]
+                    cosines = units[start:start + 1024] @ middles.T
+                    near = np.argsort(-cosines, axis=1)[:, :overlap]
+                    close[rows[start:start + 1024]] = cosines.max(axis=1) >= RANGE_COSINE
                     for i, own in zip(rows[start:start + 1024], shards[near]):
                         found[i] = sorted(own.tolist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))],
-                                             [*batch.schema.names, "shards"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(found, pa.list_(pa.int64())), pa.array(close)],
+                [*batch.schema.names, "shards", "close"])
 
     rows = nodes.withColumn("label", F.col("label").cast("bigint")).mapInArrow(
-        run, f"{MEMBERS}, shards array<bigint>")
+        run, f"{MEMBERS}, shards array<bigint>, close boolean")
     return rows.withColumn("shard", F.explode("shards"))
 
 
@@ -329,12 +336,11 @@ def linked_nodes(nodes: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     key = ["label", "width", "shard"]
     while True:
         members = stored(sharded(nodes, centroids, overlap), "shards")
-        sizes = members.groupBy(*key).agg(F.count("*").alias("size"))
-        sized = members.join(F.broadcast(sizes), key)
-        small = sized.where(F.col("size") <= LARGE_SHARD)
-        large = sized.where(F.col("size") > LARGE_SHARD)
-        found = stored(searched_links(small, min_cosine).unionByName(
-            compared_links(large, min_cosine)), "vector-links")
+        sizes = members.groupBy(*key).agg(F.count("*").alias("size"), F.count_if("close").alias("copies_near"))
+        dense = (F.col("copies_near") > LARGE_SHARD) | (F.col("size") > LOOSER * LARGE_SHARD)
+        sized = members.join(sizes.select(*key, "size", dense.alias("dense")), key)
+        found = stored(searched_links(sized.where("not dense"), min_cosine).unionByName(
+            compared_links(sized.where("dense"), min_cosine)), "vector-links")
         # With one shard for each label there is nothing wider.
         if overlap >= most or recall(nodes, found, min_cosine) >= MIN_RECALL:
             return found
@@ -346,7 +352,9 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
 
     ``n_links`` counts the other vectors linked directly, copies included; ``component_id``
     is the smallest ``vec_id`` reachable over links, and ``kept`` marks the vector that has
-    it.  Vectors that cannot be compared (see :func:`distinct_vectors`) have no links.
+    it.  Vectors that cannot be compared (see :func:`comparable`) have no links.  There is
+    one row for each row of ``vectors``, also where ids repeat; different vectors with the same
+    id share its links.  An empty table gives no rows.
     Other columns are not kept.
     """
     nodes = stored(distinct_vectors(vectors), "vectors")
@@ -357,10 +365,9 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
         groups, "node", "left").select(
         "label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
         F.coalesce("component_id", "node").alias("component_id"))
-    # Copies find their node by the vector itself.
-    copies = comparable(vectors).join(each, ["label", "embedding"]).select(
-        "vec_id", "links", "component_id")
-    return vectors.select("vec_id").join(copies, "vec_id", "left").select(
+    # Copies find their node by the vector itself, so rows with a repeated id keep apart.
+    return vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias(
+        "embedding")).join(each, ["label", "embedding"], "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("bigint").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
         (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"))

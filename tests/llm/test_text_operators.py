@@ -204,6 +204,52 @@ def test_languages_are_told_apart_on_held_out_text(spark):
     assert all(found[i]["lang_pred"] == "und" and found[i]["score"] == 0 for i in (900, 901, 902))
 
 
+def test_phrases_equal_plain_longest_matches():
+    rng = random.Random(6)
+    samples = {lang: "".join(rng.choices(letters, k=200)) for lang, letters in (("x", "abc"), ("y", "abd"))}
+    texts = ["".join(rng.choices("abcde", k=rng.randint(1, 80))) for _ in range(150)] + ["bdbdbd"]
+    rates = language_id.CrossParser(samples).phrases(texts)
+    for text, rate in zip(texts, rates):
+        for sample, found in zip(samples.values(), rate):
+            at = count = 0
+            while at < len(text):
+                size = 1
+                while at + size < len(text) and text[at:at + size + 1] in sample:
+                    size += 1
+                at, count = at + size, count + 1
+            assert round(found * len(text)) == count
+
+
+def _two_languages(n: int, opening: str = "") -> list[tuple[int, str, str]]:
+    """Made-up texts of two languages, each after the same opening."""
+    rng = random.Random(7)
+    parts = {"xa": ["tion", "the", "ing"], "xb": ["ung", "sch", "ein"]}
+    return [(i, opening + " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(80)), lang)
+            for i in range(n) for lang in [rng.choice(["xa", "xb"])]]
+
+
+def test_a_shared_opening_does_not_hide_the_language(spark):
+    rows = _two_languages(100, "this notice opens every page of the site " * 14)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = _by_id(language_id.identify(docs, language_id.labelled_samples(docs.where("doc_id < 50"))))
+    assert all(found[i]["lang_pred"] == lang for i, _, lang in rows)
+
+
+def test_only_wanted_languages_stay(spark):
+    rows = _two_languages(60) + [(90, None, "xa"), (91, "12", "xa")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = {r["doc_id"] for r in language_id.keep_languages(docs, ["xa"]).collect()}
+    assert kept == {i for i, _, lang in rows[:60] if lang == "xa"}
+    assert language_id.keep_languages(docs).count() == 60
+
+
+def test_texts_without_spaces_are_read_whole():
+    # Made-up sentences that start alike.
+    polite, rude = "今日はとても良い天気ですねありがとう", "今日はとても良い天気ですねばかやろう"
+    assert set(quality.features(polite)) != set(quality.features(rude))
+    assert set(quality.features("unhappiness")) != set(quality.features("unhappily"))
+
+
 def test_quality_grades_separate_held_out_documents(spark):
     rng, rows, labels = random.Random(3), [], []
     for i in range(400):
@@ -254,6 +300,29 @@ def test_related_licences_are_told_apart(text, wanted):
     assert [m.license for m in found] == wanted
 
 
+@pytest.mark.parametrize("text, wanted", [
+    ("Released under the MIT License or the Apache License 2.0.",
+     {"MIT": "Released under the MIT License", "Apache-2.0": "Apache License 2.0"}),
+    ("Licensed under the Apache License, Version 2.0 or MIT license at your option.",
+     {"Apache-2.0": "Licensed under the Apache License, Version 2.0", "MIT": "MIT license"}),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0",
+     {"MIT": "SPDX-License-Identifier: MIT", "Apache-2.0": "Apache-2.0"})])
+def test_a_notice_may_name_two_licences(text, wanted):
+    found = licenses.LicenseIndex(licenses.TEMPLATES).scan(text)
+    assert {m.license: text[m.start:m.end] for m in found} == wanted
+
+
+@pytest.mark.skipif(not os.path.isdir("/usr/share/common-licenses"), reason="needs licence texts")
+def test_published_licence_texts_are_named():
+    index = licenses.LicenseIndex(licenses.TEMPLATES)
+    for file, wanted in {"Apache-2.0": "Apache-2.0", "Artistic": "Artistic-1.0", "CC0-1.0": "CC0-1.0",
+                         "GFDL-1.2": "GFDL-1.2", "GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0",
+                         "LGPL-2": "LGPL-2.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0",
+                         "MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0"}.items():
+        with open(f"/usr/share/common-licenses/{file}", errors="replace") as text:
+            assert index.scan(text.read())[0].license == wanted
+
+
 def test_chat_events_fold_and_read_back(spark):
     log = [(1, 0, "a", "start", "user", None), (1, 1, "a", "delta", None, "hi </s>"),
            (1, 2, "b", "start", "assistant", "wrong"), (1, 3, "b", "restart", None, None),
@@ -284,6 +353,13 @@ def test_vector_links_reach_the_recall_of_brute_force(spark):
     assert sum(links.values()) >= 0.9 * wanted.sum()
 
 
+def test_rows_with_a_repeated_vector_id_stay_single(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (4, [0.0, 1.0], 1), (2, [1.0, 0.01], 1), (3, None, 1)]
+    found = vector_graph.near_duplicates(
+        spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    assert sorted((r["vec_id"], r["n_links"]) for r in found) == [(1, 2), (1, 2), (2, 2), (3, 0), (4, 0)]
+
+
 def test_links_of_a_large_group_of_near_copies_are_found(spark):
     rng = np.random.default_rng(6)
     units = np.concatenate([rng.normal(size=64) + rng.normal(0, 0.2, (6000, 64)),
