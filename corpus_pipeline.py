@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from basketlake.llm import language_id, packing, quality, simhash
 from basketlake.llm.batches import documents, stored
 
+#: Languages to train on.
+LANGUAGES = ("de", "en", "es", "fr")
+
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is in ``kept``."""
@@ -26,9 +29,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.keep_good(docs, labels)
 
 
-def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told; learn from the documents at hand."""
-    return language_id.keep_identified(docs)
+def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents in other languages than ``LANGUAGES``, and those that mix languages."""
+    return language_id.keep_languages(docs, LANGUAGES)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +47,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 STAGES = [
     ("quality classifier", keep_good),
-    ("language identification", keep_identified),
+    ("language identification", keep_languages),
     ("near-duplicates", keep_one_of_each),
     ("packing", pack_sequences),
 ]
