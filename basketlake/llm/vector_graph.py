@@ -37,8 +37,8 @@ OVERLAP = 2
 WIDER = 4
 #: Shards with more near copies of their centroid, or so many times more vectors of any kind,
 #: are compared in blocks of at most about ``BLOCK``.  All others are searched.
-LARGE_SHARD = OVERLAP * SHARD_VECTORS
-LOOSER = 8
+LARGE_SHARD = SHARD_VECTORS // 2
+LOOSER = 32
 BLOCK = 8_192
 NEIGHBOURS = 24
 #: A neighbour is dropped if another one is this much closer to it than the vector is.
