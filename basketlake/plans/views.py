@@ -12,10 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlake.model import GOLD_SPECS
+from basketlake.model import GOLD_SPECS, TRAFFIC_LABELS, WEEKDAY_NAMES
+from basketlake.operators.marts import QUARTILES
 from basketlake.sources.storage import Warehouse
 
 
+def _strings(values: tuple[str, ...]) -> str:
+    """SQL of an array of strings."""
+    return f"array({', '.join(map(repr, values))})"
+
+
 def _global_rank(source: str, measure: str, name: str) -> str:
     """SQL of a (value, rank) table for a descending rank with NULL first."""
     return (f"(SELECT v AS _v, CAST(1 + coalesce(sum(n) OVER (ORDER BY v DESC NULLS FIRST "
@@ -42,18 +48,14 @@ FROM gold_aisle_reorder g
 LEFT JOIN {_global_rank('gold_aisle_reorder', 'reorder_rate', 'reorder_rank')} r
   ON g.reorder_rate <=> r._v""",
     "time_mart": f"""
-SELECT g.order_dow,
-       CASE WHEN g.order_dow BETWEEN 0 AND 6 THEN element_at(array('Saturday', 'Sunday', 'Monday',
-            'Tuesday', 'Wednesday', 'Thursday', 'Friday'), g.order_dow + 1) END AS day_of_week,
+SELECT g.order_dow, get({_strings(WEEKDAY_NAMES)}, g.order_dow) AS day_of_week,
        g.order_hour_of_day AS hour_of_day, g.total_orders, g.avg_basket_size,
-       CASE WHEN g.total_orders >= (SELECT percentile(total_orders, 0.75) FROM gold_order_time)
-            THEN 'Peak'
-            WHEN g.total_orders >= (SELECT percentile(total_orders, 0.5) FROM gold_order_time)
-            THEN 'High'
-            WHEN g.total_orders >= (SELECT percentile(total_orders, 0.25) FROM gold_order_time)
-            THEN 'Moderate' ELSE 'Low' END AS traffic_category,
+       -- The more of the quartiles a slot reaches, the busier its band.
+       get({_strings(TRAFFIC_LABELS[::-1])}, size(filter(
+           g.cuts, cut -> coalesce(g.total_orders >= cut, false)))) AS traffic_category,
        r.order_vol_rank
-FROM gold_order_time g
+FROM (SELECT *, percentile(total_orders, array({', '.join(map(str, QUARTILES))})) OVER () AS cuts
+      FROM gold_order_time) g
 LEFT JOIN {_global_rank('gold_order_time', 'total_orders', 'order_vol_rank')} r
   ON g.total_orders <=> r._v""",
     "user_mart": f"""

@@ -133,9 +133,15 @@ class Warehouse:
          .write.mode("append")
          .partitionBy(GENERATION, *folders)
          .parquet(self.path(name)))
-        # Spark creates no folder for a generation without rows.
+        is_empty = self._files(name, gen, df.schema) is None
+        if is_empty:
+            # Spark creates no folder for a generation without rows; SQL text that reads the
+            # table needs a file with its columns.
+            inside = "".join(f"/{f}=__HIVE_DEFAULT_PARTITION__" for f in folders)
+            (self.spark.createDataFrame([], df.schema).coalesce(1)
+             .write.parquet(f"{self.path(name)}/{GENERATION}={gen}{inside}"))
         record = [(name, gen, attempt and attempt.run_id, df.schema.json(),
-                   json.dumps(list(partition_by)), self._files(name, gen, df.schema) is None,
+                   json.dumps(list(partition_by)), is_empty,
                    dt.datetime.now(dt.timezone.utc), attempt and attempt.id,
                    attempt and attempt.started_at, note, appended)]
         (self.spark.createDataFrame(record, COMMIT_SCHEMA)
