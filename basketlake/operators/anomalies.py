@@ -59,7 +59,6 @@ def metric_anomalies(samples: DataFrame) -> DataFrame:
         F.coalesce(F.sum("falls").over(always), F.lit(0)).alias("falls_before"))
 
     earlier = within.rowsBetween(Window.unboundedPreceding, -1)
-    # Both sides are equal on the series and block, NULLs included, so grouping keys are hashed.
     key = [F.col(f"s.{c}").eqNullSafe(F.col(f"l.{c}")) for c in (*SERIES, "block")]
     rows = (steps.withColumns({"nth": F.row_number().over(within) - 1,
                                "falls_here": F.coalesce(F.sum("fell").over(earlier), F.lit(0))})
