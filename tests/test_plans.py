@@ -46,3 +46,9 @@ def test_single_partition_windows_only_see_value_counts(spark, folder, job):
 def test_user_behaviour_reads_the_fact_once(spark, folder):
     plan = _plan(bj.user_behaviour_job(spark, folder))
     assert plan.count("FileScan parquet") == 5  # one scan per raw table
+
+
+def test_lines_meet_their_orders_before_they_get_names(spark, folder):
+    plan = bj.order_line_fact_job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert "(product_id" in joins[0] and "(order_id" in joins[1]
