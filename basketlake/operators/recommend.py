@@ -11,13 +11,13 @@ products' vectors and counts, is bounded by the catalogue.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlake.operators.history import numbered_lines
@@ -68,13 +68,28 @@ class Catalogue:
         return found, np.take_along_axis(score, found, axis=1)
 
 
-def learn(lines: DataFrame) -> tuple[Catalogue, DataFrame]:
+def purchases(fact: DataFrame) -> DataFrame:
+    """How often each user bought each product: in the last order, the one before it, and earlier.
+
+    ``several`` tells whether the user has more than one order.
+    """
+    return (numbered_lines(fact).groupBy("user_id", "product_id")
+            .agg(F.count_if(F.col("place") == 1).alias("last"),
+                 F.count_if(F.col("place") == 2).alias("second"),
+                 F.count_if(F.col("place") > 2).alias("earlier"),
+                 F.max(F.col("n_orders") > 1).alias("several")))
+
+
+def _times(bought: DataFrame, times: Column) -> DataFrame:
+    return bought.select("user_id", "product_id", times.cast("float").alias("times")).where("times > 0")
+
+
+def learn(counts: DataFrame) -> tuple[Catalogue, DataFrame]:
     """The catalogue, and each user's vector with the places of the products bought.
 
-    ``lines`` has a row for each order's product: ``user_id`` and ``product_id``.
+    ``counts`` has a row for each user's product: ``user_id``, ``product_id`` and ``times``.
     """
-    counts = lines.groupBy("user_id", "product_id").agg(F.count(F.lit(1)).cast("float").alias("times"))
-    users, products = _int_ids(lines, "user_id", "_u"), _int_ids(lines, "product_id", "_p")
+    users, products = _int_ids(counts, "user_id", "_u"), _int_ids(counts, "product_id", "_p")
     known = counts.join(users, "user_id").join(products, "product_id")
     model = ALS(rank=RANK, maxIter=ITERATIONS, implicitPrefs=True, seed=1, userCol="_u", itemCol="_p",
                 ratingCol="times").fit(known)
@@ -123,13 +138,13 @@ def best_weight(catalogue: Catalogue, users: DataFrame, following: DataFrame, k:
     return min(hits, key=lambda r: (-r.hits, r.weight)).weight if hits else WEIGHTS[0]
 
 
-def recommend(lines: DataFrame, users: DataFrame, weight: float, k: int) -> DataFrame:
-    """The ``k`` best new products of each user in ``users``, learned from ``lines``."""
+def recommend(counts: DataFrame, users: DataFrame, weight: float, k: int) -> DataFrame:
+    """The ``k`` best new products of each user in ``users``, learned from ``counts``."""
     schema = "user_id bigint, rank int, product_id bigint, score double"
-    if lines.isEmpty():
-        return lines.sparkSession.createDataFrame([], schema)
-    catalogue, vectors = learn(lines)
-    shared = lines.sparkSession.sparkContext.broadcast(catalogue)
+    if counts.isEmpty():
+        return counts.sparkSession.createDataFrame([], schema)
+    catalogue, vectors = learn(counts)
+    shared = counts.sparkSession.sparkContext.broadcast(catalogue)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, user, owned in _steps(batches, shared.value):
@@ -145,22 +160,25 @@ def recommend(lines: DataFrame, users: DataFrame, weight: float, k: int) -> Data
     return vectors.join(users, "user_id", "left_semi").mapInArrow(run, schema)
 
 
-def recommend_new_products(fact: DataFrame, k: int = 10) -> tuple[DataFrame, DataFrame]:
+def recommend_new_products(fact: DataFrame, k: int = 10,
+                           store: Callable[[DataFrame], DataFrame] = lambda df: df
+                           ) -> tuple[DataFrame, DataFrame]:
     """Products each user is most likely to buy next among those never bought before.
 
     Returns recommendations for every held-out last order of the users with several, learned
     from all other orders, with the outcome in ``bought``; and those for all users' coming
-    orders, learned from everything.  ``fact`` should be stored, as it is read many times.
+    orders, learned from everything.  ``store`` writes the users' purchases and returns them
+    as stored: they are read many times, while the fact is then read once.
     """
-    lines = numbered_lines(fact).select("user_id", "product_id", "place", "n_orders")
-    last = (F.col("place") == 1) & (F.col("n_orders") > 1)
-    before, held_out = lines.where("place > 2"), lines.where(last)
+    bought = store(purchases(fact))
+    last, second, earlier = F.col("last"), F.col("second"), F.col("earlier")
+    before, held_out = _times(bought, earlier), bought.where("several AND last > 0")
     weight = WEIGHTS[0]
     if not before.isEmpty():
-        weight = best_weight(*learn(before), lines.where("place = 2"), k)
-    outcome = held_out.select("user_id", "product_id", F.lit(True).alias("_bought")).distinct()
-    tested = recommend(lines.where(~last), held_out, weight, k).join(
-        outcome, ["user_id", "product_id"], "left")
+        weight = best_weight(*learn(before), bought.where("second > 0"), k)
+    outcome = held_out.select("user_id", "product_id", F.lit(True).alias("_bought"))
+    known = _times(bought, second + earlier + F.when(F.col("several"), 0).otherwise(last))
+    tested = recommend(known, held_out, weight, k).join(outcome, ["user_id", "product_id"], "left")
     return (tested.select("user_id", "rank", "product_id", "score",
                           F.coalesce("_bought", F.lit(False)).alias("bought")),
-            recommend(lines, lines, weight, k))
+            recommend(_times(bought, last + second + earlier), bought, weight, k))

@@ -124,6 +124,23 @@ def test_recommendations_follow_taste(spark):
     assert none[0].columns == held_out.columns and none[0].count() == none[1].count() == 0
 
 
+def test_recommendations_read_stored_purchases_only(spark, scratch):
+    """Made-up orders; the fact's files are gone once the purchases are stored."""
+    rows = [(u * 10 + o, u, (u + o * p) % 9, o) for u in range(30) for o in range(1, 5) for p in range(1, 4)]
+    spark.createDataFrame(rows, "order_id BIGINT, user_id BIGINT, product_id BIGINT, order_number INT"
+                          ).dropDuplicates().write.parquet(f"{scratch}/fact")
+    wh = Warehouse(spark, scratch)
+
+    def store(bought):
+        stored = wh.read("purchases", wh.write(bought, "purchases"))
+        os.rename(f"{scratch}/fact", f"{scratch}/elsewhere")
+        return stored
+
+    held_out, coming = recommend.recommend_new_products(
+        spark.read.parquet(f"{scratch}/fact"), k=2, store=store)
+    assert held_out.count() > 0 and coming.count() > 0
+
+
 def test_sequences_equal_counting_all(spark):
     baskets = {u: [[p for p in range(6) if (u * 5 + o * 3 + p * 7) % 5 < 2] for o in range(1, 4)]
                for u in range(40)}
