@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -52,3 +53,14 @@ def test_lines_meet_their_orders_before_they_get_names(spark, folder):
     plan = bj.order_line_fact_job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join Inner" in line]
     assert "(product_id" in joins[0] and "(order_id" in joins[1]
+
+
+def test_lines_are_shuffled_once_for_their_latest_rows_and_their_orders(spark, folder):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(limit, "-1")
+    try:
+        plan = _plan(bj.order_line_fact_job(spark, folder))
+    finally:
+        spark.conf.unset(limit)
+    dealt = re.findall(r"Exchange hashpartitioning\((order_id#\d+L?[^)]*)\)", plan)
+    assert len(dealt) == 2 and not any("product_id" in keys for keys in dealt), dealt
