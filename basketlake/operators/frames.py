@@ -8,6 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def dealt_by(df: DataFrame, key: str) -> DataFrame:
+    """All rows of a ``key`` in one task, over as many tasks as shuffles are set to have.
+
+    For work that makes far more rows than it reads: Spark would otherwise merge tasks by
+    what they read, until the rows made there outgrow memory and go to disk.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Every column of a one-row frame attached to each row of ``df``.
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlake.operators.frames import dealt_by
+
 #: Columns that name a group, by level.
 LEVELS = {"all": (), "department": ("department_id",), "aisle": ("department_id", "aisle_id"),
           "product": ("department_id", "aisle_id", "product_id")}
@@ -28,7 +30,7 @@ def sales_rollup(fact: DataFrame) -> DataFrame:
     levels = F.array(*[F.struct(F.lit(level).alias("level"), *[
         (F.col(c) if c in keys else F.lit(None).cast("bigint")).alias(c) for c in LEVELS["product"]])
         for level, keys in LEVELS.items()])
-    rows = (fact.select("user_id", "order_id", "order_dow", *LEVELS["product"]).repartition("user_id")
+    rows = (dealt_by(fact.select("user_id", "order_id", "order_dow", *LEVELS["product"]), "user_id")
             .select("user_id", "order_id", "order_dow", F.explode(levels).alias("_g"))
             .select("user_id", "order_id", "order_dow", "_g.*"))
     orders = rows.groupBy("user_id", "order_id", "order_dow", *GROUP).agg(F.count(F.lit(1)).alias("lines"))

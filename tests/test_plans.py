@@ -8,6 +8,7 @@ import re
 import pytest
 
 from basketlake.plans import basket_jobs as bj
+from basketlake.plans import insight_jobs as ij
 from basketlake.plans import metric_jobs as mj
 
 
@@ -64,3 +65,7 @@ def test_lines_are_shuffled_once_for_their_latest_rows_and_their_orders(spark, f
         spark.conf.unset(limit)
     dealt = re.findall(r"Exchange hashpartitioning\((order_id#\d+L?[^)]*)\)", plan)
     assert len(dealt) == 2 and not any("product_id" in keys for keys in dealt), dealt
+
+
+def test_rollup_keeps_its_tasks_small(spark, folder):
+    assert "REPARTITION_BY_NUM" in _plan(ij.sales_rollup_job(spark, folder))
