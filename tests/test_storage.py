@@ -24,6 +24,12 @@ def test_commits_of_other_writers_are_seen(spark, scratch):
     assert [tuple(r) for r in second.read("t", old).collect()] == [(1,)]
 
 
+def test_files_are_compressed_with_zstandard(spark, scratch):
+    gen = Warehouse(spark, scratch).write(spark.createDataFrame([(1,)], "k INT"), "t")
+    files = os.listdir(f"{scratch}/t/generation={gen}")
+    assert [f for f in files if f.endswith(".zstd.parquet") or f.endswith(".zst.parquet")]
+
+
 def test_missing_files_raise(spark, scratch):
     wh = Warehouse(spark, scratch)
     gen = wh.write(spark.createDataFrame([(1,)], "k INT"), "t")
