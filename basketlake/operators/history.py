@@ -9,17 +9,19 @@ from __future__ import annotations
 
 import math
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlake.functions.expr import flag, weekday_name
 from basketlake.model import RAW_SPECS
+from basketlake.operators.conform import bounded_broadcast
 from basketlake.operators.dedupe import dedupe_latest
+from basketlake.operators.frames import dealt_by
 
 CHANCE_FEATURES = ["share_odds", "orders_since", "history"]
 
@@ -103,18 +105,47 @@ def rebuy_intervals(fact: DataFrame, orders: DataFrame) -> DataFrame:
                  F.percentile("gap", 0.5, F.col("n")).alias("median_days")))
 
 
+def frequent_sets(fact: DataFrame, least: int) -> DataFrame:
+    """Every set of products that at least ``least`` baskets hold all of, with their number.
+
+    Baskets are cut down to products that are frequent alone, which leaves many of them
+    equal; equal ones are counted once.  Sets then grow by one product at a time, each
+    followed through the baskets by the products it can still gain, rarest first.  Only
+    counts are shuffled, so the work grows with the baskets and needs little memory.
+    """
+    lines = fact.select("order_id", "product_id").where(F.col("product_id").isNotNull())
+    single = (lines.distinct().groupBy("product_id").agg(F.count(F.lit(1)).alias("freq"))
+              .where(F.col("freq") >= least).persist())
+    by_rarity = F.array_sort(F.collect_set(F.struct("freq", "product_id")))
+    baskets = (lines.join(bounded_broadcast(single), "product_id").groupBy("order_id")
+               .agg(by_rarity["product_id"].alias("more"))
+               .groupBy("more").agg(F.count(F.lit(1)).alias("n")))
+    # Few bytes that many rows are made from, once for every size of set.
+    baskets = dealt_by(baskets, "more").persist()
+    sizes = [single.select(F.array("product_id").alias("items"), "freq")]
+    held = baskets.withColumn("items", F.array().cast(sizes[0].schema["items"].dataType))
+    while not sizes[-1].isEmpty():
+        longer = held.select("items", "more", "n", F.posexplode("more").alias("at", "next"))
+        held = (longer.select(F.array_append("items", F.col("next")).alias("items"), "n",
+                              F.slice("more", F.col("at") + 2, F.size("more")).alias("more"))
+                .join(bounded_broadcast(sizes[-1].select("items")), "items", "left_semi")
+                .where(F.size("more") > 0))
+        grown = held.select("n", F.explode("more").alias("next"), "items")
+        sizes.append(grown.groupBy(F.array_append("items", F.col("next")).alias("items"))
+                     .agg(F.sum("n").alias("freq")).where(F.col("freq") >= least).persist())
+    baskets.unpersist()
+    return reduce(DataFrame.unionByName, sizes)
+
+
 def basket_rules(fact: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Rules "who buys the antecedent also buys the consequent" from every frequent product set.
 
     A set is frequent when at least ``min_support`` of the baskets hold all of it.  Each
     frequent set of two or more products gives one rule per product as the consequent.
     """
-    baskets = fact.groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
     n = fact.select("order_id").distinct().count()
     least = max(1, math.ceil(Decimal(str(min_support)) * n))
-    # FPGrowth rounds support * baskets up; half a basket less gives exactly ``least``.
-    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / max(n, 1)).fit(baskets)
-    sets = found.freqItemsets.select(F.array_sort("items").alias("items"), "freq")
+    sets = frequent_sets(fact, least).select(F.array_sort("items").alias("items"), "freq")
     rules = (sets.where(F.size("items") > 1)
              .select("items", F.col("freq").alias("orders"), F.explode("items").alias("consequent"))
              .withColumn("_rest", F.array_remove("items", F.col("consequent"))))

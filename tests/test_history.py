@@ -67,6 +67,15 @@ def test_rules_equal_counting_every_set(spark):
     assert {(r.antecedent, r.consequent): r.orders for r in got} == expected
 
 
+def test_frequent_sets_count_equal_baskets_and_skip_rare_products(spark):
+    baskets = [{1, 2, 3}] * 5 + [{1, 2, 10 + i} for i in range(3)] + [{3}, set()]
+    sets = history.frequent_sets(_fact(spark, baskets), 5)
+    assert {frozenset(r["items"]): r.freq for r in sets.collect()} == {
+        frozenset(s): n for s, n in [((1,), 8), ((2,), 8), ((3,), 6), ((1, 2), 8), ((1, 3), 5),
+                                     ((2, 3), 5), ((1, 2, 3), 5)]}
+    assert sets.count() == 7
+
+
 def test_no_baskets_give_no_rules(spark):
     assert history.basket_rules(_fact(spark, [])).count() == 0
 
