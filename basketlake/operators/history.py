@@ -8,6 +8,7 @@ is in most baskets never fills one task.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from decimal import Decimal
 from functools import reduce
 
@@ -164,60 +165,67 @@ def basket_rules(fact: DataFrame, min_support: float = 0.01) -> DataFrame:
 
 def numbered_lines(fact: DataFrame) -> DataFrame:
     """Fact lines with their order's place counted from the user's last order, which is 1."""
-    newest = Window.partitionBy("user_id").orderBy(F.desc("order_number"), F.desc("order_id"))
     every = Window.partitionBy("user_id")
-    orders = (fact.where(F.col("order_number").isNotNull())
-              .select("user_id", "order_id", "order_number").distinct()
-              .select("user_id", "order_id", F.row_number().over(newest).alias("place"))
-              .withColumns({"n_orders": F.count(F.lit(1)).over(every),
-                            "last_order": F.max(F.when(F.col("place") == 1, F.col("order_id")))
-                            .over(every)}))
-    return fact.select("order_id", "product_id").join(orders, "order_id")
+    newest = every.orderBy(F.desc("order_number"), F.desc("order_id"))
+    return (fact.where(F.col("order_number").isNotNull() & F.col("order_id").isNotNull())
+            .select("order_id", "product_id", "user_id", F.dense_rank().over(newest).alias("place"))
+            .withColumns({"n_orders": F.max("place").over(every),
+                          "last_order": F.max(F.when(F.col("place") == 1, F.col("order_id")))
+                          .over(every)}))
 
 
-def purchase_histories(lines: DataFrame, target: int) -> DataFrame:
-    """One row per user and product bought before the user's order at place ``target``.
+def purchase_histories(lines: DataFrame, *targets: int) -> DataFrame:
+    """One row per target, user and product bought before the user's order at place ``target``.
 
     Features use only orders before that one; ``bought`` tells whether it has the product.
     Place 0 is the order still to come.
     """
-    before = F.col("place") > target
-    history = F.col("_n") - target
+    def seen_from(target: int) -> Column:
+        before = F.col("place") > target
+        return F.struct(F.lit(target).alias("target"), F.count_if(before).alias("_times"),
+                        F.min(F.when(before, F.col("place"))).alias("_latest"),
+                        flag(F.max(F.col("place") == target)).alias("bought"))
+
+    history = F.col("_n") - F.col("target")
     odds = F.log((F.col("_times") + 0.5) / (history - F.col("_times") + 0.5))
-    return (lines.where(F.col("place") >= target).groupBy("user_id", "product_id")
-            .agg(F.count_if(before).alias("_times"), F.max("n_orders").alias("_n"),
-                 F.min(F.when(before, F.col("place"))).alias("_latest"),
-                 F.max("last_order").alias("order_id"),
-                 flag(F.max(F.col("place") == target)).alias("bought"))
+    return (lines.groupBy("user_id", "product_id")
+            .agg(F.max("n_orders").alias("_n"), F.max("last_order").alias("order_id"),
+                 F.array(*[seen_from(t) for t in targets]).alias("_seen"))
+            .select("user_id", "product_id", "order_id", "_n", F.inline("_seen"))
             .where(F.col("_times") > 0)
-            .select("user_id", "product_id", "order_id", "bought",
+            .select("target", "user_id", "product_id", "order_id", "bought",
                     (F.col("_times") / history).alias("share"), odds.alias("share_odds"),
-                    F.log((F.col("_latest") - target).cast("double")).alias("orders_since"),
+                    F.log((F.col("_latest") - F.col("target")).cast("double")).alias("orders_since"),
                     F.log(history.cast("double")).alias("history")))
 
 
-def forecast_next_basket(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
+def forecast_next_basket(fact: DataFrame, stored: Callable[[DataFrame], DataFrame] = DataFrame.persist
+                         ) -> tuple[DataFrame, DataFrame]:
     """Chances that a user's next order has each product the user bought before.
 
     Returns the forecast of every user's last order, which is held out, with the outcome in
     ``bought``; and the forecast of the order to come.  A logistic regression on how often,
     how lately and over how many orders the user bought the product learns from the order
     before the held-out one.  Without such orders the chance is the share of earlier orders.
+
+    ``stored`` keeps the purchase histories, which are read several times.  Many are equal:
+    the regression reads each distinct one once, weighted by their number.
     """
-    lines = numbered_lines(fact)
-    past = purchase_histories(lines, 2).withColumn("label", F.col("bought").cast("double"))
+    histories = stored(purchase_histories(numbered_lines(fact), 0, 1, 2))
+    past = (histories.where(F.col("target") == 2)
+            .groupBy(*CHANCE_FEATURES, F.col("bought").cast("double").alias("label"))
+            .agg(F.count(F.lit(1)).cast("double").alias("weight")))
     features = VectorAssembler(inputCols=CHANCE_FEATURES, outputCol="features")
     model = None
     if not past.isEmpty():
-        model = LogisticRegression(regParam=1e-4).fit(features.transform(past))
+        model = LogisticRegression(regParam=1e-4, weightCol="weight").fit(features.transform(past))
 
-    def scored(rows: DataFrame) -> DataFrame:
+    def scored(target: int) -> DataFrame:
+        rows = histories.where(F.col("target") == target)
         if model is None:
             return rows.withColumn("score", F.col("share"))
         chance: Column = vector_to_array("probability")[1]
         return model.transform(features.transform(rows)).withColumn("score", chance)
 
-    held_out = scored(purchase_histories(lines, 1))
-    coming = scored(purchase_histories(lines, 0))
-    return (held_out.select("user_id", "product_id", "order_id", "score", "bought"),
-            coming.select("user_id", "product_id", "score"))
+    return (scored(1).select("user_id", "product_id", "order_id", "score", "bought"),
+            scored(0).select("user_id", "product_id", "score"))

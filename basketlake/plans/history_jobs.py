@@ -61,6 +61,8 @@ def next_basket_forecast_job(spark: SparkSession, folder: str, wh: Warehouse | N
                              ) -> DataFrame:
     """Forecast each user's held-out last order; write the forecast of the order to come."""
     wh = wh or warehouse_for(spark, folder)
-    held_out, coming = history.forecast_next_basket(stored_fact(spark, folder, wh))
+    name = "forecast/purchase_histories"
+    held_out, coming = history.forecast_next_basket(
+        stored_fact(spark, folder, wh), lambda df: wh.read(name, wh.write(df, name)))
     wh.write(coming, "forecast/next_basket")
     return held_out

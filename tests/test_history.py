@@ -95,6 +95,16 @@ def test_forecast_beats_the_share_of_earlier_orders(spark, data_dir, scratch):
     assert wh.read("forecast/next_basket").where(~F.col("score").between(0, 1)).count() == 0
 
 
+def test_histories_before_several_orders_at_once(spark):
+    """A user with three orders buys product 5 in the first two, and product 6 in the last."""
+    fact = spark.createDataFrame([(1, 7, 5, 1), (2, 7, 5, 2), (3, 7, 6, 3)],
+                                 "order_id BIGINT, user_id BIGINT, product_id BIGINT, order_number INT")
+    got = history.purchase_histories(history.numbered_lines(fact), 0, 1, 2)
+    assert rows_of(got.select("target", "product_id", "order_id", "bought", "share")) == [
+        (0, 5, 3, False, round(2 / 3, 9)), (0, 6, 3, False, round(1 / 3, 9)),
+        (1, 5, 3, False, 1.0), (2, 5, 3, True, 1.0)]
+
+
 def test_forecast_without_enough_orders(spark):
     fact = spark.createDataFrame([(1, 7, 5, 1), (2, 7, 5, 2), (3, 8, 5, 1)],
                                  "order_id BIGINT, user_id BIGINT, product_id BIGINT, order_number INT")
